@@ -201,6 +201,27 @@ class TickerDictionary:
         words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN), 0)
         return F.array_sort(F.array_intersect(words, _lit_array({r.ticker for r in self.rows})))
 
+    def first_row_map(self) -> Column:
+        """Literal map from each ticker, as written, to its smallest row_no."""
+        first: dict[str, int] = {}
+        for r in self.rows:
+            first.setdefault(r.ticker, r.row_no)
+        keys = sorted(first)
+        return F.map_from_arrays(F.array(*[F.lit(k) for k in keys]), F.array(*[F.lit(first[k]) for k in keys]))
+
+    def alias_map(self) -> Column:
+        """Literal map from each alias to the sorted tickers that list it."""
+        by_alias: dict[str, list[str]] = {}
+        for a, t in self._alias_pairs():
+            by_alias.setdefault(a, []).append(t)
+        if not by_alias:
+            return F.create_map().cast("map<string,array<string>>")
+        keys = sorted(by_alias)
+        return F.map_from_arrays(
+            F.array(*[F.lit(k) for k in keys]),
+            F.array(*[F.array(*[F.lit(t) for t in sorted(by_alias[k])]) for k in keys]),
+        )
+
     def alias_frame(self, spark) -> DataFrame:
         """The alias dictionary as a (ticker, alias) table, for equi-joins."""
         pairs = [(t, a) for a, t in self._alias_pairs()]
