@@ -3,7 +3,8 @@
 Scoring rule, in integers so the sign test is exact:
 
 1. Tokens are the runs of letters or apostrophes in the lowercased text.
-2. A hit is a token that is a polar lexicon word.  Its value is
+2. A hit is a token that is a polar lexicon word with a weight (a polar
+   word whose weight is NULL scores nothing).  Its value is
    ``weight * 13`` when the token before it is an intensifier, otherwise
    ``weight * 10``, clamped to -1000..1000.
 3. The token before the hit, skipping one intensifier, decides the sign: a
