@@ -66,34 +66,45 @@ def _literal_map(entries: dict[str, int]) -> Column:
 
 
 def polarity_units(text: Column, lexicon: Lexicon) -> Column:
-    """Struct ``(units bigint, hits int)`` of the scoring rule for ``text``."""
+    """Struct ``(units bigint, hits int)`` of the scoring rule for ``text``.
+
+    One left-to-right ``aggregate`` over the tokens, whose state carries the
+    kinds of the two previous tokens, so the work is linear in the text
+    length.  Lambdas see only their own arguments and literal maps: an
+    outer expression referenced inside a lambda would be evaluated again for
+    every element.
+    """
     toks = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(POLARITY_TOKEN), 0)
     weights = lexicon._weight_map()
     kinds = lexicon._kind_map()
+    looked_up = F.transform(
+        toks,
+        lambda t: F.struct(
+            F.try_element_at(weights, t).alias("w"),
+            F.coalesce(F.try_element_at(kinds, t), F.lit(0)).alias("k"),
+        ),
+    )
 
-    def kind_at(i: Column) -> Column:
-        return F.when(i >= 0, F.coalesce(F.try_element_at(kinds, F.get(toks, i)), F.lit(0))).otherwise(F.lit(0))
-
-    def unit(i: Column) -> Column:
-        w = F.try_element_at(weights, F.get(toks, i))
-        after_intens = kind_at(i - 1) == 1
+    def step(acc: Column, x: Column) -> Column:
+        w = x["w"]
+        after_intens = acc["k1"] == 1
         # least/greatest skip NULLs, so non-hits are masked explicitly.
         raw = w * F.when(after_intens, F.lit(13)).otherwise(F.lit(10))
         v = F.when(w.isNotNull(), F.least(F.greatest(raw, F.lit(-1000)), F.lit(1000)))
-        decider = F.when(after_intens, kind_at(i - 2)).otherwise(kind_at(i - 1))
-        u = F.when(decider == 2, -v).otherwise(2 * v)
-        return F.struct(u.cast("bigint").alias("u"), w.isNotNull().cast("int").alias("h"))
-
-    per_token = F.transform(F.sequence(F.lit(0), F.size(toks) - 1), unit)
-    per_token = F.when(F.size(toks) > 0, per_token).otherwise(F.array().cast("array<struct<u:bigint,h:int>>"))
-    return F.aggregate(
-        per_token,
-        F.struct(F.lit(0).cast("bigint").alias("units"), F.lit(0).alias("hits")),
-        lambda acc, x: F.struct(
-            (acc["units"] + F.coalesce(x["u"], F.lit(0).cast("bigint"))).alias("units"),
-            (acc["hits"] + x["h"]).alias("hits"),
-        ),
+        decider = F.when(after_intens, acc["k2"]).otherwise(acc["k1"])
+        u = F.when(decider == 2, -v).otherwise(2 * v).cast("bigint")
+        return F.struct(
+            (acc["units"] + F.coalesce(u, F.lit(0).cast("bigint"))).alias("units"),
+            (acc["hits"] + w.isNotNull().cast("int")).alias("hits"),
+            x["k"].alias("k1"),
+            acc["k1"].alias("k2"),
+        )
+
+    start = F.struct(
+        F.lit(0).cast("bigint").alias("units"), F.lit(0).alias("hits"), F.lit(0).alias("k1"), F.lit(0).alias("k2")
     )
+    state = F.aggregate(looked_up, start, step)
+    return F.struct(state["units"].alias("units"), state["hits"].alias("hits"))
 
 
 def polarity_from_units(units: Column) -> Column:

@@ -52,6 +52,16 @@ def _lit_array(values) -> Column:
     return F.array(*[F.lit(v) for v in values])
 
 
+def _substring_hits(text: Column, pairs: list[tuple[str, str]]) -> Column:
+    """Targets of the (needle, target) pairs whose needle occurs in ``text``.
+
+    Unrolled into one conditional per pair rather than a lambda over a
+    literal table: the text is then a common subexpression evaluated once
+    per row, while a lambda would evaluate it again for every pair.
+    """
+    return F.array_compact(F.array(*[F.when(F.instr(text, F.lit(a)) > 0, F.lit(t)) for a, t in pairs]))
+
+
 def _sorted_distinct(parts: list[Column]) -> Column:
     if not parts:
         return F.array().cast("array<string>")
@@ -134,8 +144,7 @@ class TickerDictionary:
         pairs = self._alias_pairs()
         if not pairs:
             return []
-        table = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(t).alias("t")) for a, t in pairs])
-        return [F.transform(F.filter(table, lambda s: F.instr(lower_text, s["a"]) > 0), lambda s: s["t"])]
+        return [_substring_hits(lower_text, pairs)]
 
     # -- matchers --------------------------------------------------------
 
@@ -186,8 +195,7 @@ class TickerDictionary:
         if checks:
             parts.append(F.array_compact(F.array(*checks)))
         if subs:
-            table = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(t).alias("t")) for a, t in sorted(subs)])
-            parts.append(F.transform(F.filter(table, lambda s: F.instr(lo, s["a"]) > 0), lambda s: s["t"]))
+            parts.append(_substring_hits(lo, sorted(subs)))
         return _sorted_distinct(parts)
 
     def tag_caps_token(self, text: Column) -> Column:
@@ -231,9 +239,10 @@ class TickerDictionary:
 def tag_keywords(text: Column, keywords: list[str] | tuple[str, ...]) -> Column:
     """Keywords, in list order and spelling, whose lowercase is a substring of
     the lowercased text."""
+    if not keywords:
+        return F.array().cast("array<string>")
     lo = F.lower(F.coalesce(text, F.lit("")))
-    kw = F.array(*[F.lit(k) for k in keywords]) if keywords else F.array().cast("array<string>")
-    return F.filter(kw, lambda k: F.instr(lo, F.lower(k)) > 0)
+    return F.array_compact(F.array(*[F.when(F.instr(lo, F.lit(k.lower())) > 0, F.lit(k)) for k in keywords]))
 
 
 def ticker_rows_with_order(tickers: DataFrame) -> DataFrame:
