@@ -148,25 +148,30 @@ class TickerDictionary:
 
     # -- matchers --------------------------------------------------------
 
-    def tag_word(self, text: Column) -> Column:
-        """Word mode: bounded ticker in upper(text) or bounded alias in lower(text)."""
+    def tag_word(self, text: Column, up: Column | None = None, lo: Column | None = None) -> Column:
+        """Word mode: bounded ticker in upper(text) or bounded alias in lower(text).
+
+        ``up`` and ``lo`` may pass precomputed upper- and lowercase forms of
+        the text (see ``with_tags``)."""
         t = F.coalesce(text, F.lit(""))
-        up, lo = F.upper(t), F.lower(t)
+        up = F.upper(t) if up is None else up
+        lo = F.lower(t) if lo is None else lo
         up_words = F.regexp_extract_all(up, F.lit(WORD), 0)
         lo_words = F.regexp_extract_all(lo, F.lit(WORD), 0)
         return _sorted_distinct(self._bounded_tickers(up, up_words) + self._bounded_aliases(lo, lo_words))
 
-    def tag_substring(self, text: Column) -> Column:
+    def tag_substring(self, text: Column, up: Column | None = None, lo: Column | None = None) -> Column:
         """Substring mode: bounded ticker in upper(text) or alias substring of lower(text)."""
         t = F.coalesce(text, F.lit(""))
-        up, lo = F.upper(t), F.lower(t)
+        up = F.upper(t) if up is None else up
+        lo = F.lower(t) if lo is None else lo
         up_words = F.regexp_extract_all(up, F.lit(WORD), 0)
         return _sorted_distinct(self._bounded_tickers(up, up_words) + self._substring_aliases(lo))
 
-    def tag_company(self, text: Column) -> Column:
+    def tag_company(self, text: Column, up: Column | None = None, lo: Column | None = None) -> Column:
         """Company mode over every list row: ticker in any case (bounded or in
         parentheses), or the company or an alias as a lowercase substring."""
-        lo = F.lower(F.coalesce(text, F.lit("")))
+        lo = F.lower(F.coalesce(text, F.lit(""))) if lo is None else lo
         lo_words = F.regexp_extract_all(lo, F.lit(WORD), 0)
         word_t: dict[str, set[str]] = {}
         checks: list[Column] = []
@@ -209,6 +214,22 @@ class TickerDictionary:
         words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN), 0)
         return F.array_sort(F.array_intersect(words, _lit_array({r.ticker for r in self.rows})))
 
+    def with_tags(self, df: DataFrame, text: Column, into: str, mode: str = "word") -> DataFrame:
+        """Add the tickers found in ``text`` by ``mode`` ('word', 'substring'
+        or 'company') as the array column ``into``.
+
+        The text and its upper- and lowercase forms are computed in their own
+        projections first.  Matchers refer to the text once per dictionary
+        entry; were the text an expensive expression (a JSON field, say),
+        Spark would inline it into every one of those references.
+        """
+        matcher = {"word": self.tag_word, "substring": self.tag_substring, "company": self.tag_company}[mode]
+        tmp = ("__tag_text", "__tag_up", "__tag_lo")
+        staged = df.withColumn(tmp[0], F.coalesce(text, F.lit("")))
+        staged = staged.withColumn(tmp[1], F.upper(tmp[0])).withColumn(tmp[2], F.lower(tmp[0]))
+        tagged = staged.withColumn(into, matcher(F.col(tmp[0]), F.col(tmp[1]), F.col(tmp[2])))
+        return tagged.drop(*tmp)
+
     def first_row_map(self) -> Column:
         """Literal map from each ticker, as written, to its smallest row_no."""
         first: dict[str, int] = {}

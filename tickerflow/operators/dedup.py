@@ -59,7 +59,12 @@ def greedy_two_key_dedup(df: DataFrame, order: str, key_a: str, key_b: str, id_c
     key never lands in one join task.
     """
     checkpoint_root(df.sparkSession)
-    remaining = df.select(order, key_a, key_b, *id_cols).checkpoint()
+    # Of the rows sharing both keys only the first can ever be kept: whatever
+    # blocks it blocks the later ones, and if it is kept it blocks them.
+    # Collapsing them first leaves one row per distinct key pair, so repeated
+    # copies of a story cost one aggregation instead of work in every round.
+    edges = first_per_key(df.select(order, key_a, key_b, *id_cols), [key_a, key_b], order)
+    remaining = edges.checkpoint()
     kept_parts: list[DataFrame] = []
     for _ in range(MAX_ROUNDS):
         if remaining.isEmpty():

@@ -70,8 +70,8 @@ def forum_sentiment_by_day(spark: SparkSession, folder: str) -> DataFrame:
 def _post_mentions(spark: SparkSession, folder: str) -> DataFrame:
     tickers = ticker_dictionary(spark, folder)
     posts = current_posts(spark, folder)
-    return posts.select("post_id", "subreddit", "author", "created_utc",
-                        F.explode(tickers.tag_word(_doc())).alias("symbol"))
+    tagged = tickers.with_tags(posts, _doc(), "__symbols", "word")
+    return tagged.select("post_id", "subreddit", "author", "created_utc", F.explode("__symbols").alias("symbol"))
 
 
 def forum_ticker_mentions(spark: SparkSession, folder: str) -> DataFrame:

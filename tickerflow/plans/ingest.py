@@ -66,12 +66,13 @@ def select_new_articles(candidates: DataFrame, seen: DataFrame) -> DataFrame:
 def shape_articles(kept: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
     """Article messages: source name, publication text, title, text, symbols, url."""
     tickers = ticker_dictionary(spark, folder)
-    return kept.select(
+    tagged = tickers.with_tags(kept, combine_text("title", "description"), "symbols", "company")
+    return tagged.select(
         F.col("source_name").alias("source"),
         F.col("published_text").alias("timestamp"),
         "title",
         F.col("description").alias("text"),
-        tickers.tag_company(combine_text("title", "description")).alias("symbols"),
+        "symbols",
         "url",
     )
 
@@ -285,7 +286,8 @@ def author_activity_by_ticker(spark: SparkSession, folder: str, k: int = 5) -> D
 
     tickers = ticker_dictionary(spark, folder)
     posts = distinct_posts(spark, folder)
-    m = posts.select("id", "author_id", F.explode(tickers.tag_word(F.col("text"))).alias("symbol"))
+    tagged = tickers.with_tags(posts, F.col("text"), "__symbols", "word")
+    m = tagged.select("id", "author_id", F.explode("__symbols").alias("symbol"))
     counts = m.groupBy("symbol", "author_id").agg(F.count_distinct("id").alias("posts"))
     w = Window.partitionBy("symbol").orderBy(F.col("posts").desc(), F.col("author_id").asc())
     ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

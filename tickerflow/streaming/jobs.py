@@ -85,10 +85,8 @@ def enrich(messages: DataFrame, tickers: TickerDictionary) -> DataFrame:
     """Article fields of enrichable messages tagged in substring mode; untagged rows dropped."""
     m = messages.where(F.col("topic").isin(*ENRICH_TOPICS))
     a = article_view(m)
-    tagged = a.select(
-        "source", "timestamp", "title", "text", "url",
-        tickers.tag_substring(combine_text("title", "text")).alias("detected_symbols"),
-    )
+    tagged = tickers.with_tags(a, combine_text("title", "text"), "detected_symbols", "substring")
+    tagged = tagged.select("source", "timestamp", "title", "text", "url", "detected_symbols")
     return tagged.where(F.size("detected_symbols") > 0)
 
 
@@ -194,8 +192,8 @@ def cleaned_records(messages: DataFrame) -> DataFrame:
 
 def score_mentions(records: DataFrame, tickers: TickerDictionary, lex) -> DataFrame:
     """One row per cleaned record and ticker it names in word mode, with polarity and label."""
-    tagged = records.withColumn("__m", tickers.tag_word(F.col("doc"))).where(F.size("__m") > 0)
-    scored = with_sentiment(tagged, F.col("scored"), lex)
+    tagged = tickers.with_tags(records, F.col("doc"), "__m", "word")
+    scored = with_sentiment(tagged, F.when(F.size("__m") > 0, F.col("scored")), lex)
     return scored.select(*RECORD_KEY, "source", "event_time", F.explode("__m").alias("symbol"), "polarity", "sentiment")
 
 
@@ -558,3 +556,35 @@ def tweet_cursor_ingest(spark: SparkSession, folder: str) -> DataFrame:
     replay.run([lambda r: _batch_sink(r.stream("polls"), r, "tweet-cursor", handle)])
     schema = "source string, id bigint, author_id bigint, text string, keywords array<string>, created_at string"
     return read_batches(spark, out, schema).drop("batch_id")
+
+
+NEWS_KEPT_SCHEMA = (
+    "poll_id bigint, position int, source_name string, published_text string, title string, "
+    "description string, url string, hash string"
+)
+
+
+def incremental_news_ingest(spark: SparkSession, folder: str, slices: int = 4) -> DataFrame:
+    """News ingestion over polls arriving in successive micro-batches.
+
+    Each batch applies the news ingestion rule to its polls against the
+    ledger left by earlier batches: the landed seen keys plus the URLs and
+    content hashes of every article kept so far.  The kept articles are the
+    ledger update, so output and ledger are one write per batch; a batch
+    replayed after a failure overwrites its own folder and reads only
+    batches with smaller ids, so it makes the same choice again.
+    """
+    seen = read_table(spark, folder, "seen_keys").select("key")
+    responses = read_table(spark, folder, "news_responses")
+    replay = Replay(spark, "incremental-news", {"polls": (responses, "fetched_at")}, slices)
+    out = replay.path("out", "kept")
+
+    def handle(df: DataFrame, batch_id: int) -> None:
+        prior = committed_before(spark, out, batch_id, NEWS_KEPT_SCHEMA)
+        ledger = seen.unionByName(prior.select(F.col("url").alias("key"))).unionByName(
+            prior.select(F.col("hash").alias("key")))
+        kept = ingest.select_new_articles(ingest.news_candidates(df), ledger)
+        write_batch(kept.select(*[c.split(" ")[0] for c in NEWS_KEPT_SCHEMA.split(", ")]), out, batch_id)
+
+    replay.run([lambda r: _batch_sink(r.stream("polls"), r, "news-polls", handle)])
+    return ingest.shape_articles(read_batches(spark, out, NEWS_KEPT_SCHEMA), spark, folder)
