@@ -77,3 +77,22 @@ def test_components_match_union_find(spark):
     df = spark.createDataFrame(sorted(edges), "l string, r string")
     got = {r.l: r.story for r in connected_components(df, "l", "r").collect()}
     assert got == brute_components(sorted(edges))
+
+
+def test_earlier_polls_top_matches_running_max(spark):
+    from datetime import datetime, timedelta
+
+    from tickerflow.streaming.jobs import earlier_polls_top
+
+    rng = random.Random(5)
+    start = datetime(2026, 3, 2)
+    polls = [(i, start + timedelta(minutes=rng.randint(0, 600)), rng.choice([None, rng.randint(0, 10_000)]))
+             for i in range(120)]
+    df = spark.createDataFrame(polls, "poll_id int, fetched_at timestamp, top bigint")
+    got = {r.poll_id: r.before for r in earlier_polls_top(df).collect()}
+    ordered = sorted(polls, key=lambda p: (p[1], p[0]))
+    best = None
+    for poll_id, _, top in ordered:
+        assert got[poll_id] == best, poll_id
+        if top is not None:
+            best = top if best is None else max(best, top)

@@ -523,6 +523,25 @@ def stream_ticker_news_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return read_batches(spark, out, schema).drop("batch_id")
 
 
+def earlier_polls_top(per_poll: DataFrame) -> DataFrame:
+    """Add ``before``: the largest ``top`` of all polls earlier in (fetched_at, poll_id) order.
+
+    A running maximum in two levels, so no task holds every poll: within
+    each UTC hour of fetched_at by a window partitioned by hour, and across
+    hours by a window over one aggregate row per hour.
+    """
+    hour = F.date_trunc("hour", "fetched_at")
+    polls = per_poll.withColumn("__hour", hour)
+    within = Window.partitionBy("__hour").orderBy("fetched_at", "poll_id").rowsBetween(Window.unboundedPreceding, -1)
+    polls = polls.withColumn("__within", F.max("top").over(within))
+    hours = polls.groupBy("__hour").agg(F.max("top").alias("__hour_top"))
+    across = Window.orderBy("__hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select("__hour", F.max("__hour_top").over(across).alias("__earlier_hours"))
+    return polls.join(hours, "__hour").select(
+        *per_poll.columns, F.greatest("__within", "__earlier_hours").alias("before")
+    )
+
+
 def tweet_cursor_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Post polls taken one after another, each sending posts above the saved id cursor.
 
@@ -539,9 +558,7 @@ def tweet_cursor_ingest(spark: SparkSession, folder: str) -> DataFrame:
         saved = committed_before(spark, cursor_dir, batch_id, "cursor bigint").agg(F.max("cursor")).first()[0]
         posts = feeds.tweet_posts(df).where(F.col("id").isNotNull())
         posts = first_per_key(posts.withColumn("seq", F.col("position")), ["poll_id", "id"], "seq")
-        per_poll = posts.groupBy("poll_id", "fetched_at").agg(F.max("id").alias("top"))
-        w = Window.orderBy("fetched_at", "poll_id").rowsBetween(Window.unboundedPreceding, -1)
-        per_poll = per_poll.withColumn("before", F.max("top").over(w))
+        per_poll = earlier_polls_top(posts.groupBy("poll_id", "fetched_at").agg(F.max("id").alias("top")))
         bound = F.greatest(F.col("before"), F.lit(saved).cast("bigint"))
         emitted = posts.join(per_poll.select("poll_id", "before"), "poll_id").where(
             bound.isNull() | (F.col("id") > bound))
