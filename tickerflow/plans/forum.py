@@ -114,3 +114,61 @@ def forum_ingest(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF,
         F.lit("reddit").alias("source"), F.col("post_id").alias("id"), "title", "selftext", "subreddit",
         F.col("created_utc").alias("created"), "symbols",
     )
+
+
+# -- Plain SQL statements of what the jobs above return (DuckDB, UTC) -------
+
+_CURRENT_POSTS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY landed_at DESC) AS rn FROM forum_posts
+) WHERE rn = 1
+"""
+
+UPSERT_FORUM_POSTS_SQL = f"""
+WITH cur AS ({_CURRENT_POSTS_SQL}),
+landing_stats AS (
+  SELECT post_id, min(landed_at) AS first_landed, max(landed_at) AS last_landed,
+         count(DISTINCT landed_at) AS landings, count(DISTINCT selftext) >= 2 AS edited
+  FROM forum_posts GROUP BY post_id
+)
+SELECT c.post_id, c.subreddit, c.author, c.title, c.selftext, c.created_utc,
+       s.first_landed, s.last_landed, s.landings, s.edited
+FROM cur c JOIN landing_stats s USING (post_id)
+"""
+
+
+def _forum_sentiment_sql() -> str:
+    from tickerflow.plans.analytics import POLARITY_UNITS_SQL
+
+    return f"""
+WITH cur AS ({_CURRENT_POSTS_SQL}),
+scored_texts AS (SELECT post_id AS k, concat_ws(' ', title, selftext) AS txt FROM cur),
+{POLARITY_UNITS_SQL},
+scored AS (
+  SELECT c.subreddit, CAST(to_timestamp(c.created_utc) AS DATE) AS day,
+         CASE WHEN u.hits > 0 THEN u.units / (2000.0 * u.hits) ELSE 0.0 END AS polarity,
+         CASE WHEN u.units > 0 THEN 'positive' WHEN u.units < 0 THEN 'negative' ELSE 'neutral' END AS sentiment
+  FROM cur c JOIN units u ON u.k = c.post_id
+)
+SELECT subreddit, day, count(*) AS posts, avg(polarity) AS avg_polarity,
+       count(*) FILTER (WHERE sentiment = 'positive') AS positive,
+       count(*) FILTER (WHERE sentiment = 'neutral') AS neutral,
+       count(*) FILTER (WHERE sentiment = 'negative') AS negative
+FROM scored GROUP BY ALL
+"""
+
+
+def _forum_ticker_mentions_sql() -> str:
+    from tickerflow.plans.analytics import word_mode_sql
+
+    return f"""
+WITH cur AS ({_CURRENT_POSTS_SQL}),
+post_docs AS (SELECT post_id AS k, concat_ws(' ', title, selftext) AS doc FROM cur),
+{word_mode_sql('post_docs')},
+m AS (SELECT c.subreddit, c.author, c.post_id, unnest(w.syms) AS symbol FROM cur c JOIN word_mode w ON w.k = c.post_id)
+SELECT subreddit, symbol, count(*) AS posts, count(DISTINCT author) AS authors FROM m GROUP BY ALL
+"""
+
+
+FORUM_SENTIMENT_BY_DAY_SQL = _forum_sentiment_sql()
+FORUM_TICKER_MENTIONS_SQL = _forum_ticker_mentions_sql()
