@@ -292,3 +292,67 @@ def author_activity_by_ticker(spark: SparkSession, folder: str, k: int = 5) -> D
     w = Window.partitionBy("symbol").orderBy(F.col("posts").desc(), F.col("author_id").asc())
     ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("symbol", F.col("rank").cast("int").alias("rank"), "author_id", "posts")
+
+
+# -- Plain SQL statements of what the post jobs return (DuckDB, UTC) ---------
+
+def _iso_instant_sql(expr: str) -> str:
+    """An ISO-8601 UTC instant ('Z' or '+00:00', optional fraction) as a timestamp, else NULL."""
+    iso = r"'^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(?:\.(\d{1,6}))?(?:Z|\+00:00)$'"
+    return f"""CASE WHEN regexp_matches({expr}, {iso})
+      THEN try_strptime(regexp_extract({expr}, {iso}, 1) || ' ' || regexp_extract({expr}, {iso}, 2), '%Y-%m-%d %H:%M:%S')
+           + to_microseconds(coalesce(try_cast(rpad(regexp_extract({expr}, {iso}, 3), 6, '0') AS BIGINT), 0))
+    END"""
+
+
+_TWEET_ELEMENTS_SQL = f"""
+WITH ok AS (
+  SELECT poll_id, fetched_at, body::JSON AS j FROM tweet_responses
+  WHERE status = 200 AND json_valid(body) AND json_type(body::JSON) = 'OBJECT'
+    AND json_type(body::JSON -> 'data') = 'ARRAY'
+), elems AS (
+  SELECT poll_id, fetched_at, unnest(range(CAST(json_array_length(j -> 'data') AS BIGINT))) AS position, j FROM ok
+), items AS (
+  SELECT poll_id, fetched_at, CAST(position AS INTEGER) AS position, j -> 'data' -> CAST(position AS INTEGER) AS x
+  FROM elems
+)
+SELECT poll_id, fetched_at, position, try_cast(x ->> 'id' AS BIGINT) AS id,
+       try_cast(x ->> 'author_id' AS BIGINT) AS author_id, x ->> 'text' AS text,
+       {_iso_instant_sql("(x ->> 'created_at')")} AS created_at
+FROM items
+"""
+
+READ_TWEETS_SQL = f"""
+SELECT poll_id, position, id, author_id, text, created_at FROM ({_TWEET_ELEMENTS_SQL})
+"""
+
+_KEYWORDS_SQL = "[" + ", ".join(f"'{k}'" for k in SEARCH_KEYWORDS) + "]"
+
+TWEET_INGEST_SQL = f"""
+WITH posts AS ({_TWEET_ELEMENTS_SQL}),
+firsts AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at, poll_id, position) AS rn
+    FROM posts WHERE id IS NOT NULL
+  ) WHERE rn = 1
+)
+SELECT 'twitter' AS source, id, author_id, text,
+       list_filter({_KEYWORDS_SQL}, lambda k: contains(lower(coalesce(text, '')), lower(k))) AS keywords,
+       coalesce(strftime(created_at, '%Y-%m-%d %H:%M:%S') || '+00:00', 'None') AS created_at
+FROM firsts
+"""
+
+SEARCH_KEYWORD_POSTS_SQL = f"""
+WITH t AS ({TWEET_INGEST_SQL})
+SELECT id, text, keywords AS matched FROM t WHERE len(keywords) > 0
+"""
+
+KEYWORD_COUNTS_BY_HOUR_SQL = f"""
+WITH t AS ({TWEET_INGEST_SQL}),
+k AS (
+  SELECT id, author_id, date_trunc('hour', strptime(created_at, '%Y-%m-%d %H:%M:%S+00:00')) AS hour,
+         unnest(keywords) AS keyword
+  FROM t WHERE created_at <> 'None'
+)
+SELECT keyword, hour, count(DISTINCT id) AS posts, count(DISTINCT author_id) AS authors FROM k GROUP BY ALL
+"""
