@@ -51,7 +51,7 @@ HTML_ENTITIES = (
     ("&quot;", '"'),
     ("&apos;", "'"),
     ("&#39;", "'"),
-    ("&nbsp;", " "),
+    ("&nbsp;", "\u00a0"),
     ("&amp;", "&"),
 )
 
