@@ -58,3 +58,39 @@ def test_headline_anchors_match_html_parser(spark, which):
     got = sorted((r.poll_id, r.position, r.title, r.url) for r in feeds.read_html_headlines(spark, folder).collect())
     want = parsed_headlines(pages)
     assert got and got == want
+
+
+def parsed_rss(docs):
+    import xml.etree.ElementTree as ET
+    from email.utils import parsedate_to_datetime
+
+    out = []
+    for poll_id, status, source, symbol, body in docs:
+        if status != 200 or body == "":
+            continue
+        try:
+            root = ET.fromstring(body)
+        except ET.ParseError:
+            continue
+        channel = root.find("channel")
+        for i, item in enumerate(channel.findall("item") if channel is not None else []):
+            def text(tag):
+                el = item.find(tag)
+                return None if el is None else (el.text or "")
+            pub = text("pubDate")
+            try:
+                ts = parsedate_to_datetime(pub).replace(tzinfo=None) if pub else None
+            except (TypeError, ValueError):
+                ts = None
+            out.append((poll_id, source, symbol, i, text("title"), text("link"), text("publisher"), pub, ts))
+    return sorted(out, key=repr)
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_rss_items_match_element_tree(spark, which):
+    folder = os.path.join(data_root(), which)
+    docs = [tuple(r) for r in spark.read.parquet(f"{folder}/rss_documents.parquet")
+            .select("poll_id", "status", "source", "symbol", "body").collect()]
+    got = sorted((tuple(r) for r in feeds.read_rss_items(spark, folder).collect()), key=repr)
+    want = parsed_rss(docs)
+    assert got and got == want
