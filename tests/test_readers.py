@@ -94,3 +94,43 @@ def test_rss_items_match_element_tree(spark, which):
     got = sorted((tuple(r) for r in feeds.read_rss_items(spark, folder).collect()), key=repr)
     want = parsed_rss(docs)
     assert got and got == want
+
+
+def iso_instant(text):
+    import re
+    from datetime import datetime
+
+    m = re.fullmatch(r"(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(?:\.(\d{1,6}))?(?:Z|\+00:00)", text or "")
+    if not m:
+        return None
+    base = datetime.strptime(f"{m[1]} {m[2]}", "%Y-%m-%d %H:%M:%S")
+    return base.replace(microsecond=int((m[3] or "0").ljust(6, "0")))
+
+
+def parsed_news(polls):
+    import json
+
+    out = []
+    for poll_id, status, body in polls:
+        if status != 200:
+            continue
+        try:
+            reply = json.loads(body)
+        except ValueError:
+            continue
+        if not isinstance(reply, dict) or not isinstance(reply.get("articles"), list):
+            continue
+        for i, a in enumerate(reply["articles"]):
+            src = a.get("source") or {}
+            out.append((poll_id, i, src.get("name"), a.get("author"), a.get("title"), a.get("description"),
+                        a.get("url"), a.get("publishedAt"), iso_instant(a.get("publishedAt"))))
+    return sorted(out, key=repr)
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_news_articles_match_json_module(spark, which):
+    folder = os.path.join(data_root(), which)
+    polls = [tuple(r) for r in spark.read.parquet(f"{folder}/news_responses.parquet")
+             .select("poll_id", "status", "body").collect()]
+    got = sorted((tuple(r) for r in feeds.read_news_articles(spark, folder).collect()), key=repr)
+    assert got and got == parsed_news(polls)
