@@ -134,3 +134,58 @@ def test_news_articles_match_json_module(spark, which):
              .select("poll_id", "status", "body").collect()]
     got = sorted((tuple(r) for r in feeds.read_news_articles(spark, folder).collect()), key=repr)
     assert got and got == parsed_news(polls)
+
+
+def brute_news_ingest(polls, seen, tickers):
+    """Sequential scan of the ingestion rule over articles in arrival order."""
+    import hashlib
+    import json
+    import re
+
+    rows = []
+    for poll_id, status, query, language, fetched_at, body in polls:
+        if status != 200 or query != "finance" or language != "en":
+            continue
+        try:
+            reply = json.loads(body)
+        except ValueError:
+            continue
+        if not isinstance(reply, dict) or not isinstance(reply.get("articles"), list):
+            continue
+        for i, a in enumerate(reply["articles"]):
+            rows.append(((fetched_at, poll_id, i), a))
+    used, out = set(seen), []
+    for _, a in sorted(rows, key=lambda r: r[0]):
+        url = a.get("url")
+        title, desc = a.get("title") or "", a.get("description") or ""
+        if not url:
+            continue
+        h = hashlib.md5((title + desc).encode("utf-8")).hexdigest()
+        if url in used or h in used:
+            continue
+        used |= {url, h}
+        doc = f"{title} {desc}".lower()
+        syms = set()
+        for ticker, company, aliases in tickers:
+            t = ticker.lower()
+            bounded = re.search(r"(?:^|[^\w])" + re.escape(t) + r"(?:$|[^\w])", doc)
+            names = [company.lower()] + [x.strip().lower() for x in (aliases or "").split(";") if x.strip()]
+            if bounded or f"({t})" in doc or any(n and n in doc for n in names):
+                syms.add(ticker.upper())
+        out.append(((a.get("source") or {}).get("name"), a.get("publishedAt"), title, desc, tuple(sorted(syms)), url))
+    return sorted(out, key=repr)
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_news_ingest_matches_sequential_scan(spark, which):
+    from tickerflow.plans import ingest
+
+    folder = os.path.join(data_root(), which)
+    read = spark.read.parquet
+    polls = [tuple(r) for r in read(f"{folder}/news_responses.parquet")
+             .select("poll_id", "status", "query", "language", "fetched_at", "body").collect()]
+    seen = {r.key for r in read(f"{folder}/seen_keys.parquet").collect() if r.key is not None}
+    tickers = [(r.ticker, r.company, r.aliases) for r in read(f"{folder}/tickers.parquet").collect()]
+    got = sorted(((r.source, r.timestamp, r.title, r.text, tuple(r.symbols), r.url)
+                  for r in ingest.news_ingest(spark, folder).collect()), key=repr)
+    assert got and got == brute_news_ingest(polls, seen, tickers)
