@@ -1,4 +1,4 @@
-"""Distributed operators against sequential reference versions on random small inputs."""
+"""Distributed operators against plain sequential versions on random small inputs."""
 
 from __future__ import annotations
 
