@@ -189,3 +189,36 @@ def test_news_ingest_matches_sequential_scan(spark, which):
     got = sorted(((r.source, r.timestamp, r.title, r.text, tuple(r.symbols), r.url)
                   for r in ingest.news_ingest(spark, folder).collect()), key=repr)
     assert got and got == brute_news_ingest(polls, seen, tickers)
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_story_clusters_match_union_find(spark, which):
+    import hashlib
+
+    folder = os.path.join(data_root(), which)
+    polls = [tuple(r) for r in spark.read.parquet(f"{folder}/news_responses.parquet")
+             .select("poll_id", "status", "body").collect()]
+    parent: dict[str, str] = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    urls = set()
+    for _, _, _, _, title, desc, url, _, _ in parsed_news(polls):
+        if not url:
+            continue
+        urls.add(url)
+        h = "#" + hashlib.md5(((title or "") + (desc or "")).encode("utf-8")).hexdigest()
+        a, b = find(url), find(h)
+        if a != b:
+            parent[a] = b
+    members: dict[str, list[str]] = {}
+    for u in urls:
+        members.setdefault(find(u), []).append(u)
+    want = sorted((u, min(m), len(m)) for m in members.values() for u in m)
+    got = sorted((r.url, r.story, r.size) for r in feeds.story_clusters(spark, folder).collect())
+    assert got and got == want
