@@ -52,6 +52,15 @@ def _lit_array(values) -> Column:
     return F.array(*[F.lit(v) for v in values])
 
 
+def _bounded_in(text: Column, literal: str) -> Column:
+    """``literal`` occurs in ``text`` with no word character on either side.
+
+    A plain substring search runs first and the regular expression only on
+    texts that contain the literal at all; ``and`` stops at the first false.
+    """
+    return (F.instr(text, F.lit(literal)) > 0) & text.rlike(bounded(literal))
+
+
 def _substring_hits(text: Column, pairs: list[tuple[str, str]]) -> Column:
     """Targets of the (needle, target) pairs whose needle occurs in ``text``.
 
@@ -114,7 +123,7 @@ class TickerDictionary:
         other = [t for t in self.tickers if not _is_word(t)]
         parts = [F.array_intersect(upper_words, _lit_array(word))]
         if other:
-            parts.append(F.array_compact(F.array(*[F.when(upper_text.rlike(bounded(t)), F.lit(t)) for t in other])))
+            parts.append(F.array_compact(F.array(*[F.when(_bounded_in(upper_text, t), F.lit(t)) for t in other])))
         return parts
 
     def _alias_pairs(self) -> list[tuple[str, str]]:
@@ -137,7 +146,7 @@ class TickerDictionary:
             hit = F.array_intersect(lower_words, _lit_array(keys))
             parts.append(F.flatten(F.transform(hit, lambda a: F.element_at(amap, a))))
         if other:
-            parts.append(F.array_compact(F.array(*[F.when(lower_text.rlike(bounded(a)), F.lit(t)) for a, t in other])))
+            parts.append(F.array_compact(F.array(*[F.when(_bounded_in(lower_text, a), F.lit(t)) for a, t in other])))
         return parts
 
     def _substring_aliases(self, lower_text: Column) -> list[Column]:
@@ -182,7 +191,7 @@ class TickerDictionary:
             if _is_word(low):
                 word_t.setdefault(low, set()).add(sym)
             else:
-                checks.append(F.when(lo.rlike(bounded(low)), F.lit(sym)))
+                checks.append(F.when(_bounded_in(lo, low), F.lit(sym)))
                 checks.append(F.when(F.instr(lo, F.lit(f"({low})")) > 0, F.lit(sym)))
             if r.company is not None and r.company.lower():
                 subs.add((r.company.lower(), sym))
