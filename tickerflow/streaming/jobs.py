@@ -413,13 +413,22 @@ def stream_forum_live(spark: SparkSession, folder: str) -> DataFrame:
     return read_batches(spark, out).select(v.alias("r")).select("r.*")
 
 
+def _newest_versions(versions: DataFrame) -> DataFrame:
+    """Per post_id the state written by the latest batch (one aggregation)."""
+    v = versions.groupBy("post_id").agg(
+        F.max_by(F.struct("cur", "landed", "texts"), F.col("batch_id")).alias("v"))
+    return v.select("post_id", "v.cur", "v.landed", "v.texts")
+
+
 def stream_upsert_forum_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Forum landings merged batch by batch into the current post table.
 
     The table keeps, per post_id, the fields of its newest landing, the set
     of landing times and the set of body hashes, so merging is exact when
     identical landings fall into different batches and a replayed batch
-    changes nothing.  Each batch writes a new table version.
+    changes nothing.  The table is merged on read: each batch writes the new
+    state of only the posts it touched, and the current table is the state
+    from the latest batch per post_id.
     """
     replay = Replay(spark, "stream-upsert-forum", {"posts": (read_table(spark, folder, "forum_posts"), "landed_at")}, 4)
     table = replay.path("out", "posts")
@@ -433,25 +442,19 @@ def stream_upsert_forum_posts(spark: SparkSession, folder: str) -> DataFrame:
             F.collect_set(F.md5("selftext")).alias("texts"),
         )
         prev = committed_before(spark, table, batch_id, schema)
-        top = prev.agg(F.max("batch_id")).first()[0]
-        if top is not None:
-            old = prev.where(F.col("batch_id") == top).drop("batch_id")
-            j = old.alias("o").join(new.alias("n"), "post_id", "full_outer")
-            merged = j.select(
-                "post_id",
-                F.when(F.col("n.cur").isNull(), F.col("o.cur")).when(F.col("o.cur").isNull(), F.col("n.cur"))
-                .when(F.col("n.cur.last") >= F.col("o.cur.last"), F.col("n.cur")).otherwise(F.col("o.cur")).alias("cur"),
-                F.array_union(F.coalesce("o.landed", F.array()), F.coalesce("n.landed", F.array())).alias("landed"),
-                F.array_union(F.coalesce("o.texts", F.array()), F.coalesce("n.texts", F.array())).alias("texts"),
-            )
-        else:
-            merged = new
+        old = _newest_versions(prev.join(new.select("post_id"), "post_id", "left_semi"))
+        j = new.alias("n").join(old.alias("o"), "post_id", "left")
+        merged = j.select(
+            "post_id",
+            F.when(F.col("o.cur").isNull(), F.col("n.cur"))
+            .when(F.col("n.cur.last") >= F.col("o.cur.last"), F.col("n.cur")).otherwise(F.col("o.cur")).alias("cur"),
+            F.array_union(F.coalesce("o.landed", F.array()), F.col("n.landed")).alias("landed"),
+            F.array_union(F.coalesce("o.texts", F.array()), F.col("n.texts")).alias("texts"),
+        )
         write_batch(merged, table, batch_id)
 
     replay.run([lambda r: _batch_sink(r.stream("posts"), r, "upsert-forum", handle)])
-    versions = read_batches(spark, table, schema)
-    last = versions.agg(F.max("batch_id")).first()[0]
-    t = versions.where(F.col("batch_id") == last)
+    t = _newest_versions(read_batches(spark, table, schema))
     return t.select(
         "post_id", *[F.col(f"cur.{c}").alias(c) for c in POST_FIELDS],
         F.array_min("landed").alias("first_landed"), F.array_max("landed").alias("last_landed"),
