@@ -11,7 +11,8 @@ import pytest
 
 from tests.llm.samples import documents, frame
 from tickerflow.llm import (
-    decontamination, licenses, line_dedup, near_duplicates, packing, personal_data, quality_rules, url_filter,
+    decontamination, licenses, line_dedup, near_duplicates, packing, personal_data, quality_model,
+    quality_rules, substring_dedup, url_filter,
 )
 
 SPACED, PLAIN = re.compile(r"[^\x20\x09-\x0D]+"), re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -234,3 +235,71 @@ def test_personal_data_formats(spark, rows):
         spans = [tuple(s) for s in got[i]["spans"]]
         assert [tuple(s) for s in got[i]["checked"]] == want, text
         assert set(want) <= set(spans)
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_repeated_passages(spark, seed):
+    import random
+
+    rng = random.Random(seed)
+    rows = documents(seed, 90) + [(500, " ".join(rng.choices(["se", "la"], k=900))), (501, "se " * 70), (None, "se " * 30)]
+    window = 20
+    seen, want = set(), {}
+    for doc_id, text in sorted(rows, key=lambda r: (r[0] is None, r[0])):
+        words = SPACED.findall(text or "")
+        gone = set()
+        for i in range(len(words) - window + 1):
+            key = tuple(words[i : i + window])
+            if key in seen:
+                gone.update(range(i, i + window))
+            seen.add(key)
+        want[doc_id] = (len(words), len(gone), " ".join(w for i, w in enumerate(words) if i not in gone))
+    got = by_id(substring_dedup.drop_repeated_passages(frame(spark, rows)))
+    assert {i: (r["n_words"], r["n_removed"], r["kept_text"]) for i, r in got.items()} == want
+    assert sum(r["n_removed"] for r in got.values()) > 1000
+
+
+def test_quality_model_on_held_out_labels(spark):
+    import random
+
+    from tests.llm.samples import prose
+
+    rng = random.Random(9)
+    rows, labels = [], []
+    for i in range(400):
+        text, bad = prose(rng, rng.randint(60, 300)), i % 3 == 0
+        if bad:
+            words = text.split()
+            a = rng.randrange(len(words) - 40)
+            words[a : a + 40] = [w.upper() + "!!" for w in words[a : a + 40]]
+            text = " ".join(words)
+        rows.append((i, text))
+        labels.append((i, int(not bad)))
+    rows += [(900, None), (901, ""), (None, "word")]
+    docs = frame(spark, rows)
+    model = quality_model.fit_quality(docs, spark.createDataFrame(labels[:300] + [(5, None), (None, 1)], "doc_id long, label int"))
+    got = by_id(quality_model.score_quality(docs, model))
+    assert len(got) == len(rows) and all(0 <= r["score"] <= 1 for r in got.values())
+    right = sum((got[i]["score"] >= 0.5) == bool(label) for i, label in labels[300:])
+    assert right >= 95
+
+
+def test_pipeline_keeps_columns_and_clean_documents(spark, tmp_path):
+    import random
+
+    import corpus_pipeline
+    from tests.llm.samples import prose
+
+    rng = random.Random(3)
+    clean = [(i, prose(rng, 200), "en", "a", 1) for i in range(40)]
+    copies = [(100 + i, clean[i][1] + " end", "en", "a", 1) for i in range(5)]
+    leak = " ".join(PLAIN.findall(low(prose(rng, 15))))
+    rows = [*clean, *copies, (200, prose(rng, 100) + " " + leak + " " + prose(rng, 100), "en", "a", 1), (201, "too short", None, None, None), (202, None, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        after = stage(spark, docs, str(tmp_path))
+        assert after.columns == docs.columns, name
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert {r["doc_id"] for r in packed.select("doc_id").distinct().collect()} == {r[0] for r in clean}

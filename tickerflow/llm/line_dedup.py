@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tickerflow.llm.frames import hinted, modest_batches, stored
 from tickerflow.llm.hashing import slices
@@ -91,7 +90,7 @@ def _without(min_chars: int, names: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             texts, totals, dropped = [], [], []
-            for text, common in zip(batch.column("text").to_pylist(), batch.column("common")):
+            for text, common in zip(batch.column("text").to_pylist(), batch.column("_common")):
                 if common.is_valid:
                     gone = set(common.values.to_numpy().tolist())
                     keep = [k not in gone for k in _line_keys(text or "", min_chars)]
@@ -120,35 +119,29 @@ def drop_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_c
     line of fewer than ``min_chars`` characters then is never removed.  A line
     counts once for each row that has it, so repeated rows count each.
 
-    Returns (doc_id, text, n_lines, n_dropped), one row for each row.  A null
-    text is one empty line and stays null.  Other columns are ignored.
+    Returns the columns of ``docs`` with the lines gone from ``text``, followed by
+    n_lines (before) and n_dropped, one row for each row.  A null text is one
+    empty line and stays null.  Added columns replace columns of ``docs`` that
+    have their names.
     """
     modest_batches(docs)
+    docs = docs.select([c for c in docs.columns if c not in ("n_lines", "n_dropped")])
+    schema = StructType([*docs.schema, StructField("n_lines", LongType()), StructField("n_dropped", LongType())])
     # Any grouping of rows serves: a common line goes from all documents alike.
-    docs = docs.select("doc_id", "text").withColumn(
-        "row", F.coalesce(F.expr("try_cast(doc_id AS long)"), F.xxhash64("text"))
-    )
-    lines = stored(docs.select("row", "text").mapInArrow(_keys_by_document(min_chars), "row long, line long"), "lines")
+    docs = docs.withColumn("_row", F.coalesce(F.expr("try_cast(doc_id AS long)"), F.xxhash64("text")))
+    lines = stored(docs.select(F.col("_row").alias("row"), "text").mapInArrow(_keys_by_document(min_chars), "row long, line long"), "lines")
     runs = LineRuns(min_documents)
     for batch in range(BATCHES):
         part = lines.where(F.pmod(F.xxhash64("row"), F.lit(BATCHES)) == batch)
         runs.add(part.groupBy("line").agg(F.count("*").alias("documents")))
     common = stored(runs.common(), "common-lines")
-    marked = lines.join(hinted(common), "line").groupBy("row").agg(F.collect_set("line").alias("common"))
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return (
-        docs.join(marked, "row", "left")
-        .select("doc_id", "text", "common")
-        .mapInArrow(
-            _without(min_chars, ["doc_id", "text", "n_lines", "n_dropped"]),
-            f"doc_id {kind}, text string, n_lines long, n_dropped long",
-        )
-    )
+    marked = lines.join(hinted(common), "line").groupBy(F.col("row").alias("_row")).agg(F.collect_set("line").alias("_common"))
+    return docs.join(marked, "_row", "left").drop("_row").mapInArrow(_without(min_chars, schema.names), schema)
 
 
 def line_report(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines each document loses, and the hash of what stays."""
-    kept = drop_common_lines(read_table(spark, folder, "documents"))
+    kept = drop_common_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
     return kept.select(
         "doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
     )

@@ -61,23 +61,23 @@ def _distance(a: Column, b: Column) -> Column:
 def language_references(docs: DataFrame) -> DataFrame:
     """Character classes and common words of each language, over all its documents.
 
-    Returns (language, ref_classes, common, ref_words); documents without a
+    Returns (_language, _ref_classes, _common, _ref_words); documents without a
     language make up one of their own.
     """
-    texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("language"), F.coalesce("text", F.lit("")).alias("text"))
-    sizes = texts.select("language", _classes(F.col("text")).alias("c"))
-    sizes = sizes.groupBy("language").agg(F.array(*[F.sum(F.col("c")[i]) for i in range(6)]).alias("ref_classes"))
-    words = texts.select("language", F.explode(spaced_words(F.col("text"))).alias("word")).where(F.char_length("word") <= COMMON_CHARS)
-    counts = stored(words.groupBy("language", "word").count(), "short-words")
-    totals = counts.groupBy("language").agg(F.sum("count").alias("total"))
+    texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("_language"), F.coalesce("text", F.lit("")).alias("text"))
+    sizes = texts.select("_language", _classes(F.col("text")).alias("c"))
+    sizes = sizes.groupBy("_language").agg(F.array(*[F.sum(F.col("c")[i]) for i in range(6)]).alias("_ref_classes"))
+    words = texts.select("_language", F.explode(spaced_words(F.col("text"))).alias("word")).where(F.char_length("word") <= COMMON_CHARS)
+    counts = stored(words.groupBy("_language", "word").count(), "short-words")
+    totals = counts.groupBy("_language").agg(F.sum("count").alias("total"))
     common = (
-        counts.join(hinted(stored(totals, "short-word-totals")), "language")
+        counts.join(hinted(stored(totals, "short-word-totals")), "_language")
         .where(F.col("count") >= COMMON_SHARE * F.col("total"))
-        .groupBy("language")
+        .groupBy("_language")
         .agg(F.array_sort(F.collect_list(F.struct("word", F.col("count").cast("double").alias("n")))).alias("top"))
     )
-    return sizes.join(common, "language", "left").select(
-        "language", "ref_classes", F.col("top.word").alias("common"), F.col("top.n").alias("ref_words")
+    return sizes.join(common, "_language", "left").select(
+        "_language", "_ref_classes", F.col("top.word").alias("_common"), F.col("top.n").alias("_ref_words")
     )
 
 
@@ -102,20 +102,20 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     own = docs.select([c for c in docs.columns if c not in new])
     marked = (
-        own.join(references, F.coalesce(F.col("lang").cast("string"), F.lit("")) == F.col("language"), "left")
+        own.join(references, F.coalesce(F.col("lang").cast("string"), F.lit("")) == F.col("_language"), "left")
         .withColumns({"_words": spaced_words(F.col("text")), "_lines": lines, "_classes": _classes(text)})
-        .withColumn("_known", F.filter("_words", lambda w: F.array_contains("common", w)))
+        .withColumn("_known", F.filter("_words", lambda w: F.array_contains("_common", w)))
         .withColumns({
             "n_words": F.size("_words").cast("long"),
             "word_chars": F.char_length(F.array_join("_words", "")).cast("long"),
             "n_symbols": _symbols(text, r"[^#*$%&|<>]+").cast("long"),
             "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
             "n_repeat_words": _repeated_words(F.col("_words")).cast("long"),
-            "_counts": F.transform("common", lambda c: F.size(F.filter("_known", lambda w: w == c)).cast("double")),
+            "_counts": F.transform("_common", lambda c: F.size(F.filter("_known", lambda w: w == c)).cast("double")),
         })
         .withColumns({
-            "class_distance": _distance(F.col("_classes"), F.col("ref_classes")),
-            "word_distance": _distance(F.col("_counts"), F.col("ref_words")),
+            "class_distance": _distance(F.col("_classes"), F.col("_ref_classes")),
+            "word_distance": _distance(F.col("_counts"), F.col("_ref_words")),
             "base_failed": (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")),
         })
     )
