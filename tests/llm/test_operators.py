@@ -56,7 +56,7 @@ def test_leaks(spark, docs, rows, short_items):
     texts = [t for _, t in rows if t]
     items = [("b", " ".join(PLAIN.findall(low(texts[3]))[15:40])), ("a", texts[0]), ("c", "nothing of it is here at all in any of them"),
              ("b", " ".join(PLAIN.findall(low(texts[3]))[15:40])), ("n", None), ("e", " , "), (None, texts[1])]
-    items += [("s1", "Changed"), ("s4", "word WORD, word")] if short_items else []
+    items += [("s1", "Changed"), ("s7", " ".join(PLAIN.findall(low(texts[0]))[:7])), ("s4", "word WORD, word")] if short_items else []
     windows = defaultdict(set)
     for item, text in items:
         words = tuple(PLAIN.findall(low(text)))

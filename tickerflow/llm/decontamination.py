@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,36 +15,43 @@ from tickerflow.sources.tables import read_table
 WINDOW = 10
 #: Words of a fingerprint.  The least of the ``WINDOW - GRAM + 1`` in a window is kept, so that
 #: two texts with a window in common always keep a fingerprint in common.
-GRAM = 5
+GRAM = 4
+
 
+def _staged(texts: DataFrame, source: str, result: str, merge: Callable[[Column, Column], Column], steps: list[int]) -> DataFrame:
+    """Adds ``result``: the elements of ``source`` from each place on, merged over a growing window.
 
-def _grams(hashes: Column, n: int) -> Column:
-    """Hash of the ``n`` elements from each place on, built from halves; the last ``n - 1`` places are no windows."""
-    if n == 1:
-        return hashes
-    left = n // 2
-    return joined(_grams(hashes, left), after(_grams(hashes, n - left), left))
+    ``steps`` says how far apart the two halves are that each stage merges.
+    """
+    texts = texts.withColumn(result, F.col(source))
+    for step in steps:
+        texts = texts.withColumn(result, merge(F.col(result), after(F.col(result), step)))
+    return texts
 
 
-def _least(values: Column, n: int) -> Column:
-    """The least of ``n`` elements from each place on."""
-    if n == 1:
-        return values
-    left = n // 2
-    return F.zip_with(_least(values, left), after(_least(values, n - left), left), lambda x, y: F.least(x, y))
+def _doublings(n: int) -> list[int]:
+    """Distances by which windows of one element grow to ``n``; the last halves may overlap."""
+    steps, size = [], 1
+    while size < n:
+        steps.append(min(size, n - size))
+        size += steps[-1]
+    return steps
 
 
 def _windows(texts: DataFrame, n: int) -> DataFrame:
     """Adds ``windows``, the hash of each ``n``-word window, and ``marks``, its fingerprint."""
     count = F.size("hashes") - (n - 1)
     if n < WINDOW:
-        return texts.withColumn("windows", first(_grams(F.col("hashes"), n), count)).withColumn("marks", F.col("windows"))
-    grams = texts.withColumn("grams", _grams(F.col("hashes"), GRAM))
-    return (
-        grams.withColumn("windows", first(joined(F.col("grams"), after(F.col("grams"), n - GRAM)), count))
-        .withColumn("marks", first(_least(F.col("grams"), n - GRAM + 1), count))
-        .drop("grams")
-    )
+        texts = _staged(texts, "hashes", "windows", joined, _doublings(n))
+        return texts.withColumn("windows", first(F.col("windows"), count)).withColumn("marks", F.col("windows"))
+
+    def least(a: Column, b: Column) -> Column:
+        return F.zip_with(a, b, lambda x, y: F.least(x, y))
+
+    texts = _staged(texts, "hashes", "grams", joined, _doublings(GRAM))
+    texts = _staged(texts, "grams", "marks", least, _doublings(n - GRAM + 1))
+    texts = _staged(texts, "grams", "windows", joined, [GRAM, n - 2 * GRAM])
+    return texts.withColumns({"marks": first(F.col("marks"), count), "windows": first(F.col("windows"), count)}).drop("grams")
 
 
 def _hashed(texts: DataFrame, *keep: Column) -> DataFrame:

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections import deque
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,47 +23,62 @@ END_OF_DOCUMENT = 2
 SENTENCE_CUT, HARD_CUT = 8, 256
 #: Tokens over which cuts are chosen together.
 BLOCK_TOKENS = 1 << 18
-#: Words whose ids a task remembers.
-CACHED_WORDS = 400_000
+#: Words whose ids a Python worker remembers.
+CACHED_WORDS = 800_000
 COLUMNS = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 )
-_GAPS = re.compile("[ \t\n\r]+")
-_SENTENCE_END = re.compile(r"[.!?]['\")\]]*$")
+SENTENCE_MARKS = ".!?,"
 
 
 class WordIds:
     """Token ids of texts, looked up word by word.
 
-    The tokenizer drops white space and never joins tokens across it, so a
-    text's ids are those of its words in turn.  Each different word is
-    tokenised once.
+    The tokenizer drops white space and never joins tokens across it, nor a
+    letter with a full stop or comma, and it lower-cases.  So a text's ids are
+    those of its words in turn, and each different word is tokenised once.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self._clear()
-
-    def _clear(self) -> None:
-        self.known: dict[str, tuple[bytes, bool]] = {"": (b"", False)}
-
-    def ids(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of a text, and the numbers of ids after which a sentence ends."""
-        words = _GAPS.split(text)
-        known = self.known
-        if new := [w for w in dict.fromkeys(words) if w not in known]:
-            if len(known) + len(new) > CACHED_WORDS:
-                self._clear()
-                known, new = self.known, [w for w in dict.fromkeys(words) if w]
-            for w, e in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                known[w] = np.array(e.ids, "<u4").tobytes(), bool(_SENTENCE_END.search(w))
-        found = [known[w] for w in words]
-        parts = [f[0] for f in found]
-        lengths = np.fromiter(map(len, parts), np.int64, len(parts))
-        closing = np.fromiter((f[1] for f in found), bool, len(parts))
-        return np.frombuffer(b"".join(parts), "<u4"), np.cumsum(lengths)[closing] // 4
+        self.marks = dict(zip(SENTENCE_MARKS, self._encoded(list(SENTENCE_MARKS))))
+        self.ends = [np.frombuffer(self.marks[m], "<u4")[0] for m in ".!?"]
+        self.known: dict[str, bytes] = {"": b""}
+
+    def _encoded(self, words: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _learn(self, new: set[str]) -> None:
+        cut = {}
+        for word in new:
+            mark = word[-1] if word[-1] in ".," and word[-2:-1].isalpha() else ""
+            stem = word[:-1] if mark else word
+            cut[word] = (stem.lower() if stem.isascii() else stem), mark
+        stems = list({stem for stem, _ in cut.values()}.difference(self.known))
+        self.known.update(zip(stems, self._encoded(stems)))
+        for word, (stem, mark) in cut.items():
+            self.known[word] = self.known[stem] + (self.marks[mark] if mark else b"")
+
+    def ids(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Ids of each text, and the numbers of ids after which a sentence ends."""
+        split = [t.replace("\n", " ").split(" ") for t in texts]
+        new = set().union(*split).difference(self.known)
+        if len(self.known) + len(new) > CACHED_WORDS:
+            self.known = {"": b""}
+            new = set().union(*split) - {""}
+        if new:
+            self._learn(new)
+        for words in split:
+            ids = np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
+            yield ids, np.flatnonzero((ids == self.ends[0]) | (ids == self.ends[1]) | (ids == self.ends[2])) + 1
+
+
+@cache
+def word_ids(path: str) -> WordIds:
+    """The word table of this Python worker, kept from task to task."""
+    return WordIds(path)
 
 
 def choose_cuts(places: np.ndarray, costs: np.ndarray, size: int) -> list[int]:
@@ -162,11 +177,11 @@ def _pack(tokenizer: str, size: int):
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(tokenizer)
+        words = word_ids(tokenizer)
         block = _Block(size, TaskContext.get().partitionId() << 36)
         for batch in slices(batches):
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids, ends = words.ids(text or "")
+            found = words.ids(batch.column("text").fill_null("").to_pylist())
+            for doc_id, (ids, ends) in zip(batch.column("doc_id").to_pylist(), found):
                 block.add(doc_id, np.append(ids, np.uint32(END_OF_DOCUMENT)), ends)
                 if block.tokens >= BLOCK_TOKENS and (rows := list(block.pack(last=False))):
                     yield table(rows)

@@ -19,26 +19,43 @@ COMMON_CHARS, COMMON_SHARE = 4, 0.01
 MAX_CLASS_DISTANCE, MAX_WORD_DISTANCE = 0.27, 0.8
 
 
-def _symbols(text: Column, others: str) -> Column:
-    return F.char_length(F.regexp_replace(text, others, ""))
+def _marks(text: Column) -> Column:
+    """The visible ASCII characters of a text but a-z: few, and all that the counts below look at."""
+    return F.array_join(F.regexp_extract_all(text, F.lit(r"[\x21-\x60\x7B-\x7E]+"), F.lit(0)), "")
 
 
-def _classes(text: Column) -> Column:
-    """Sizes of a text's character classes: A-Z, digits, punctuation, white space, bytes of non-ASCII, the rest."""
-    upper, digits = _symbols(text, r"[^A-Z]+"), _symbols(text, r"[^0-9]+")
-    marks, space = _symbols(text, r"[^\x21-\x2F\x3A-\x40\x5B-\x60\x7B-\x7E]+"), _symbols(text, r"[^\x20\x09-\x0D]+")
-    wide = F.octet_length(text) - F.char_length(text)
-    rest = F.greatest(F.char_length(text) - upper - digits - marks - space - wide, F.lit(0))
-    return F.array(*[c.cast("double") for c in (upper, digits, marks, space, wide, rest)])
+def _without(marks: Column, others: str) -> Column:
+    return F.char_length(F.regexp_replace(marks, others, ""))
 
 
-def _repeated_words(words: Column) -> Column:
-    """Words in 3-word windows that a text has twice or more."""
-    grams = first(joined(joined(words, after(words, 1)), after(words, 2)), F.size(words) - 2)
-    placed = F.sort_array(F.transform(grams, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    twins = F.zip_with(placed, after(placed, 1), lambda a, b: F.when(a["h"] == b["h"], F.array(a["i"], b["i"])))
-    places = F.array_distinct(F.flatten(F.array_compact(twins)))
-    return F.size(F.array_distinct(F.flatten(F.transform(places, lambda i: F.sequence(i, i + 2)))))
+def _classes(text: Column, marks: Column) -> Column:
+    """Sizes of a text's character classes: A-Z, digits, punctuation, extra bytes of non-ASCII, the rest."""
+    upper, digits = _without(marks, "[^A-Z]+"), _without(marks, "[^0-9]+")
+    rest = F.char_length(text) - F.char_length(marks)
+    sizes = (upper, digits, F.char_length(marks) - upper - digits, F.octet_length(text) - F.char_length(text), rest)
+    return F.array(*[c.cast("double") for c in sizes])
+
+
+def _repeated_words(grams: Column) -> Column:
+    """Words in 3-word windows that a text has twice or more, from the windows' hashes.
+
+    The windows are sorted as single numbers, the hash's upper bits before the
+    place, and neighbours are then compared in full.
+    """
+    places = (1 << 28) - 1
+    keys = F.sort_array(F.transform(grams, lambda h, i: h.bitwiseAND(F.lit(~places)).bitwiseOR(i.cast("long"))))
+    twins = F.zip_with(
+        keys,
+        after(keys, 1),
+        lambda a, b: F.when(
+            F.shiftright(a, 28) == F.shiftright(b, 28),
+            F.array(a.bitwiseAND(F.lit(places)).cast("int"), b.bitwiseAND(F.lit(places)).cast("int")),
+        ),
+    )
+    equal = F.filter(F.array_compact(twins), lambda p: F.get(grams, p[0]) == F.get(grams, p[1]))
+    starts = F.array_distinct(F.flatten(equal))
+    covered = F.concat(starts, F.transform(starts, lambda i: i + 1), F.transform(starts, lambda i: i + 2))
+    return F.when(F.size(F.array_distinct(grams)) == F.size(grams), 0).otherwise(F.size(F.array_distinct(covered)))
 
 
 def _distance(a: Column, b: Column) -> Column:
@@ -65,8 +82,8 @@ def language_references(docs: DataFrame) -> DataFrame:
     language make up one of their own.
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("_language"), F.coalesce("text", F.lit("")).alias("text"))
-    sizes = texts.select("_language", _classes(F.col("text")).alias("c"))
-    sizes = sizes.groupBy("_language").agg(F.array(*[F.sum(F.col("c")[i]) for i in range(6)]).alias("_ref_classes"))
+    sizes = texts.withColumn("m", _marks(F.col("text"))).select("_language", _classes(F.col("text"), F.col("m")).alias("c"))
+    sizes = sizes.groupBy("_language").agg(F.array(*[F.sum(F.col("c")[i]) for i in range(5)]).alias("_ref_classes"))
     words = texts.select("_language", F.explode(spaced_words(F.col("text"))).alias("word")).where(F.char_length("word") <= COMMON_CHARS)
     counts = stored(words.groupBy("_language", "word").count(), "short-words")
     totals = counts.groupBy("_language").agg(F.sum("count").alias("total"))
@@ -103,14 +120,17 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     own = docs.select([c for c in docs.columns if c not in new])
     marked = (
         own.join(references, F.coalesce(F.col("lang").cast("string"), F.lit("")) == F.col("_language"), "left")
-        .withColumns({"_words": spaced_words(F.col("text")), "_lines": lines, "_classes": _classes(text)})
+        .withColumns({"_words": spaced_words(F.col("text")), "_lines": lines, "_marks": _marks(text)})
+        .withColumn("_grams", joined(joined(F.col("_words"), after(F.col("_words"), 1)), after(F.col("_words"), 2)))
+        .withColumn("_grams", first(F.col("_grams"), F.size("_words") - 2))
+        .withColumn("_classes", _classes(text, F.col("_marks")))
         .withColumn("_known", F.filter("_words", lambda w: F.array_contains("_common", w)))
         .withColumns({
             "n_words": F.size("_words").cast("long"),
             "word_chars": F.char_length(F.array_join("_words", "")).cast("long"),
-            "n_symbols": _symbols(text, r"[^#*$%&|<>]+").cast("long"),
+            "n_symbols": _without(F.col("_marks"), r"[^#*$%&|<>]+").cast("long"),
             "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-            "n_repeat_words": _repeated_words(F.col("_words")).cast("long"),
+            "n_repeat_words": _repeated_words(F.col("_grams")).cast("long"),
             "_counts": F.transform("_common", lambda c: F.size(F.filter("_known", lambda w: w == c)).cast("double")),
         })
         .withColumns({

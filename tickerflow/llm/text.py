@@ -21,7 +21,8 @@ def spaced_words(text: Column) -> Column:
 
 def plain_words(text: Column) -> Column:
     """Runs of a-z, 0-9 and non-ASCII characters, A-Z lower-cased; none for null."""
-    return F.array_remove(F.split(ascii_lower(F.coalesce(text, F.lit(""))), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
+    words = F.split(F.coalesce(text, F.lit("")), r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+    return F.transform(F.array_remove(words, ""), ascii_lower)
 
 
 def after(values: Column, n: int) -> Column:
