@@ -80,20 +80,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts = docs.select(F.xxhash64("text").alias("text_key"), "text")
     hits = None
     for n in sorted(r[0] for r in items.select("length").distinct().collect()):
-        known = _windows(items.where(F.col("length") == n), n).select("item", F.explode(F.arrays_zip("windows", "marks")).alias("w"))
+        known = _windows(items.where(F.col("length") == n), n).select("item", F.explode_outer(F.arrays_zip("windows", "marks")).alias("w"))
         known = stored(known.select("item", "w.*").distinct(), "benchmark-windows")
         marks = known.select(F.col("marks").alias("mark")).distinct()
         owners = known.groupBy("windows").agg(F.collect_set("item").alias("items"))
         found = (
             _windows(_hashed(texts, F.col("text_key")), n)
-            .select("text_key", F.explode(F.array_distinct("marks")).alias("mark"))
+            # The outer form: a filter on the array would compute it again below every stage.
+            .select("text_key", F.explode_outer(F.array_distinct("marks")).alias("mark"))
             .join(hinted(marks), "mark", "left_semi")
             .select("text_key")
             .distinct()
         )
         # Only texts with a common fingerprint are looked at word by word.
         suspects = texts.join(hinted(stored(found, "suspects")), "text_key", "left_semi")
-        places = _windows(_hashed(suspects, F.col("text_key")), n).select("text_key", F.posexplode("windows").alias("at", "windows"))
+        places = _windows(_hashed(suspects, F.col("text_key")), n).select("text_key", F.posexplode_outer("windows").alias("at", "windows"))
         own = places.join(hinted(stored(owners, "window-owners")), "windows").select(
             "text_key", "at", F.lit(n).alias("n"), "items"
         )

@@ -155,7 +155,7 @@ def fit_candidates(marked: DataFrame) -> tuple[Callable[[Column], Column], dict[
     Returns the scorer and the least score for each kind, or None where the
     sample has candidates of one class only.
     """
-    spans = marked.select(F.explode(F.concat("_address", "_number")).alias("span"), "_checked")
+    spans = marked.select(F.explode_outer(F.concat("_address", "_number")).alias("span"), "_checked").where("span IS NOT NULL")
     rows = spans.select(
         _candidate_kind(F.col("span.match")).alias("kind"),
         F.array(*_features(F.col("span"))).alias("values"),
