@@ -24,6 +24,8 @@ FORMATS = {
 #: What might be personal data at all: anything around an @, and any longer number.
 ADDRESS_LIKE = r"(?:(?<![^\s@<>,;:\x22])|\G)[^\s@<>,;:\x22]++@[^\s@<>,;:\x22]++"
 NUMBER_LIKE = r"[0-9](?:[\x20().-]{0,2}[0-9]){6,}+"
+#: What a text must have for a pattern to match at all.
+SIGNS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9]", "phone": r"\+[0-9]", "address": "@", "number": "[0-9]"}
 #: Candidates that the trees are fitted on at most.
 FIT_CANDIDATES = 4000
 TREES, DEPTH = 10, 3
@@ -32,10 +34,17 @@ ACCEPT = 0.7
 CUES = r"(?i)(?:mail|phone|tel|call|fax|mobile|contact|card|visa|ip|host|server|address)\W*$"
 
 
-def _spans(text: Column, pattern: str) -> Column:
-    """All matches of a pattern, from left to right: start, end, the match, and what stands around it."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.split(text, pattern, -1)
+def _matches(text: Column, name: str, pattern: str, sign: str) -> list[Column]:
+    """All matches of a pattern and the text between them; neither is searched for where the text lacks ``sign``."""
+    possible = text.rlike(sign)
+    found = F.when(possible, F.regexp_extract_all(text, F.lit(pattern), F.lit(0))).otherwise(F.array().cast("array<string>"))
+    gaps = F.when(possible, F.split(text, pattern, -1)).otherwise(F.array().cast("array<string>"))
+    return [found.alias(f"{name}_found"), gaps.alias(f"{name}_gaps")]
+
+
+def _spans(name: str) -> Column:
+    """The matches of a pattern, from left to right: start, end, the match, and what stands around it."""
+    found, gaps = F.col(f"{name}_found"), F.col(f"{name}_gaps")
     parts = F.zip_with(
         F.slice(gaps, 1, F.size(found)), found, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match"))
     )
@@ -56,7 +65,7 @@ def _spans(text: Column, pattern: str) -> Column:
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
     start = F.struct(F.lit(0).alias("at"), F.array().cast(shape).alias("spans"))
-    return F.when(F.size(found) > 0, F.aggregate(parts, start, add, lambda s: s["spans"])).otherwise(F.array().cast(shape))
+    return F.aggregate(parts, start, add, lambda s: s["spans"])
 
 
 def _digits(text: Column) -> Column:
@@ -135,15 +144,19 @@ def _overlaps(span: Column, others: Column) -> Column:
 
 
 def _with_spans(docs: DataFrame) -> DataFrame:
-    """Adds the checked spans of each kind, and the candidates that overlap none of them."""
+    """The checked spans of each kind, and all candidates, of each document.
+
+    Stored, since later expressions refer to them once per candidate.
+    """
     text = F.coalesce("text", F.lit(""))
+    patterns = FORMATS | {"address": ADDRESS_LIKE, "number": NUMBER_LIKE}
+    found = docs.select("doc_id", *[c for name, pattern in patterns.items() for c in _matches(text, name, pattern, SIGNS[name])])
 
     def valid(kind: str) -> Column:
-        return F.filter(_spans(text, FORMATS[kind]), lambda s: _passes(kind, s["match"]))
+        return F.filter(_spans(kind), lambda s: _passes(kind, s["match"])).alias(f"_{kind}")
 
-    marked = docs.withColumns({f"_{k}": valid(k) for k in KINDS})
-    checked = F.concat(*[F.col(f"_{k}") for k in KINDS])
-    return marked.withColumns({"_checked": checked, "_address": _spans(text, ADDRESS_LIKE), "_number": _spans(text, NUMBER_LIKE)})
+    spans = stored(found.select("doc_id", *map(valid, KINDS), _spans("address").alias("_address"), _spans("number").alias("_number")), "spans")
+    return spans.withColumn("_checked", F.concat(*[F.col(f"_{k}") for k in KINDS]))
 
 
 def fit_candidates(marked: DataFrame) -> tuple[Callable[[Column], Column], dict[str, float]] | None:
@@ -180,13 +193,12 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     patterns propose more candidates, and boosted trees accept those that look
     and stand like the checked ones.
 
-    Returns the columns of ``docs``, ``checked`` and ``spans``, one row for each
-    row: arrays of (kind, start, end) in characters, end exclusive, by kind as
-    in ``KINDS`` and then by start.  Null and empty texts have none.  Added
-    columns replace columns of ``docs`` that have their names.
+    Returns (doc_id, checked, spans), one row for each row: arrays of (kind,
+    start, end) in characters, end exclusive, by kind as in ``KINDS`` and then by
+    start.  Null and empty texts have none.  Columns other than doc_id and text
+    are ignored.
     """
-    own = docs.select([c for c in docs.columns if c not in ("checked", "spans")])
-    marked = _with_spans(own)
+    marked = _with_spans(docs)
     fitted = fit_candidates(marked)
 
     def named(kind: str, spans: Column) -> Column:
@@ -217,12 +229,12 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         name = F.array(*map(F.lit, KINDS))
         return F.transform(F.array_sort(spans), lambda s: F.struct(F.element_at(name, s["order"] + 1).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
 
-    return marked.select(*own.columns, kinds(checked).alias("checked"), kinds(F.concat(checked, F.col("_more"))).alias("spans"))
+    return marked.select("doc_id", kinds(checked).alias("checked"), kinds(F.concat(checked, F.col("_more"))).alias("spans"))
 
 
 def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and places of personal data in each document."""
-    found = find_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"))
+    found = find_personal_data(read_table(spark, folder, "documents"))
 
     def listed(spans: str) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
