@@ -19,8 +19,9 @@ from tickerflow.sources.tables import read_table
 COORDINATES = 32
 #: Equal coordinates that a pair needs.  A pair of similarity 0.8 has fewer than 12 of 32 about once in 10**8.
 MATCHES = 12
-#: Differing bits of 64 that a pair may have, two bits for each coordinate; similarity 0.8 gives about 6.
-SKETCH_BITS = 26
+#: Differing bits of 128 that a pair may have, four bits for each coordinate; similarity 0.8 gives
+#: about 13, and more than this less than once in 10**6; unrelated texts have about 64.
+SKETCH_BITS = 44
 
 
 def _sets(batch: pa.RecordBatch, shingle: int) -> list[np.ndarray]:
@@ -52,7 +53,8 @@ def _signatures(shingle: int):
                 first = np.cumsum(sizes)[filled] - sizes[filled]
                 for c, order in enumerate(orders):
                     lists[filled, c] = mix(np.minimum.reduceat(every * order, first) + np.uint64(c))
-            pair_bits = (lists & np.uint64(3)) << (np.uint64(2) * np.arange(COORDINATES, dtype=np.uint64))
+            places = np.uint64(2) * np.arange(COORDINATES, dtype=np.uint64)
+            sketches = [np.bitwise_or.reduce((lists >> np.uint64(low) & np.uint64(3)) << places, axis=1) for low in (0, 2)]
             keys = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
             values = pa.array(lists.view(np.int64).ravel())
             yield pa.RecordBatch.from_arrays(
@@ -60,10 +62,10 @@ def _signatures(shingle: int):
                     batch.column("doc_id"),
                     pa.array(sizes),
                     pa.array(keys, pa.binary()),
-                    pa.array(np.bitwise_or.reduce(pair_bits, axis=1).view(np.int64)),
+                    *[pa.array(sketch.view(np.int64)) for sketch in sketches],
                     pa.ListArray.from_arrays(np.arange(0, len(values) + 1, COORDINATES, dtype=np.int32), values),
                 ],
-                ["doc_id", "n_shingles", "set_key", "sketch", "lists"],
+                ["doc_id", "n_shingles", "set_key", "sketch", "sketch2", "lists"],
             )
 
     return run
@@ -116,6 +118,28 @@ def _links(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> Dat
     )
 
 
+def _rarest(docs: DataFrame, nodes: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """The rarest shingles of each node, with their places in the order from rare to frequent.
+
+    Sets in which ``percent`` of the union is common first agree on a shingle
+    at one of these places.  Shingles that no other node has come first in the
+    order and can't be common, so they only move the places of the others.
+    """
+    ids = stored(nodes.select(F.col("id").alias("doc_id")).distinct(), "candidate-ids")
+    members = docs.join(hinted(ids), "doc_id", "left_semi").mapInArrow(_members(shingle), "id long, member long")
+    counts = members.groupBy("member").agg(F.count("*").alias("documents")).where("documents > 1")
+    common = members.join(counts, "member").groupBy("id").agg(
+        F.sort_array(F.collect_set(F.struct("documents", "member"))).alias("common")
+    )
+    return (
+        nodes.join(common, "id")
+        .withColumn("own", F.expr("n - size(common)"))
+        .withColumn("tried", F.expr(f"int(greatest(0, n * {100 - percent} div 100 + 1 - own))"))
+        .select("id", "n", "sketch", "sketch2", "label", "own", F.posexplode(F.expr("slice(common, 1, tried)")).alias("at", "rare"))
+        .select("id", "n", "sketch", "sketch2", "label", F.expr("own + at + 1").alias("place"), "rare.member")
+    )
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Group documents that are linked by similar sets of word shingles.
 
@@ -125,9 +149,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     class is posted under its signature's coordinate-value pairs, of which only
     the rarest are kept: two classes that agree in ``MATCHES`` coordinates meet
     in at least one of those.  Long lists are not expanded: members first meet
-    only the list's smallest member, and later only those members that still belong
-    to another component and have enough shingles that are not theirs
-    alone.  Every link is confirmed on the full sets.
+    only the list's smallest member.  Those that still have a likely partner in
+    another component then meet where they share one of their rarest shingles, early
+    enough for the similarity asked for.  Every link is confirmed on the full sets.
 
     Returns (doc_id, n_shingles, component_id, kept): the smallest doc_id that
     can be reached, and whether it is the document itself.  A null or empty
@@ -139,7 +163,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     marked = stored(
         docs.mapInArrow(
-            _signatures(shingle), "doc_id long, n_shingles long, set_key binary, sketch long, lists array<long>"
+            _signatures(shingle), "doc_id long, n_shingles long, set_key binary, sketch long, sketch2 long, lists array<long>"
         ),
         "signatures",
     )
@@ -149,7 +173,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     posts = (
         linked.join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
         .where("n_shingles >= 100 / (100 - {0})".format(percent) if percent < 100 else "false")
-        .select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "sketch", F.explode("lists").alias("list"))
+        .select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "sketch", "sketch2", F.explode("lists").alias("list"))
         .distinct()
     )
     shared = posts.groupBy("list").agg(F.count("*").alias("length")).where("length > 1")
@@ -159,43 +183,31 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         posts.join(shared, "list")
         .withColumns({"place": F.row_number().over(rare) + alone})
         .where(F.col("place") <= COORDINATES - MATCHES + 1)
-        .select("id", "n", "sketch", "list"),
+        .select("id", "n", "sketch", "sketch2", "list"),
         "postings",
     )
     alike = (
-        f"100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n) AND bit_count(x.sketch ^ y.sketch) <= {SKETCH_BITS}"
+        f"100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)"
+        f" AND bit_count(x.sketch ^ y.sketch) + bit_count(x.sketch2 ^ y.sketch2) <= {SKETCH_BITS}"
     )
-    heads = posts.groupBy("list").agg(F.min(F.struct("id", "n", "sketch")).alias("head")).select("list", "head.*")
+    heads = posts.groupBy("list").agg(F.min(F.struct("id", "n", "sketch", "sketch2")).alias("head")).select("list", "head.*")
     stars = posts.alias("x").join(heads.alias("y"), "list").where(f"x.id > y.id AND {alike}")
     links = stored(_links(stars.selectExpr("x.id AS a", "y.id AS b").distinct(), docs, shingle, percent), "links")
     labels = component_labels(links)
 
     posts = posts.join(labels, F.col("id") == F.col("node"), "left").select(
-        "id", "n", "sketch", "list", F.coalesce("label", "id").alias("label")
+        "id", "n", "sketch", "sketch2", "list", F.coalesce("label", "id").alias("label")
     )
     posts = stored(posts, "postings")
     mixed = posts.groupBy("list").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     posts = stored(posts.join(mixed.select("list"), "list", "left_semi"), "postings")
-    # Shingles that no other document of these lists has can't be common to a pair.
-    ids = stored(posts.select(F.col("id").alias("doc_id")).distinct(), "candidate-ids")
-    own = (
-        docs.join(hinted(ids), "doc_id", "left_semi")
-        .mapInArrow(_members(shingle), "id long, member long")
-        .groupBy("member")
-        .agg(F.min("id").alias("id"), F.max("id").alias("last"))
-        .where("id = last")
-        .groupBy("id")
-        .agg(F.count("*").alias("own"))
-    )
-    posts = stored(
-        posts.join(own, "id", "left")
-        .withColumn("common", F.expr("n - coalesce(own, 0)"))
-        .where(f"100 * common >= {percent} * n")
-        .drop("own"),
-        "postings",
-    )
-    most = "least(x.common, y.common)"
-    rest = posts.alias("x").join(posts.alias("y"), "list").where(
+    paired = posts.alias("x").join(posts.alias("y"), F.expr(f"x.list = y.list AND x.label != y.label AND {alike}"), "left_semi")
+    nodes = stored(paired.select("id", "n", "sketch", "sketch2", "label").distinct(), "open-classes")
+    posts = stored(_rarest(docs, nodes, shingle, percent), "postings")
+    mixed = posts.groupBy("member").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    posts = posts.join(mixed.select("member"), "member", "left_semi")
+    most = "(1 + least(x.n - x.place, y.n - y.place))"
+    rest = posts.alias("x").join(posts.alias("y"), "member").where(
         f"x.id > y.id AND x.label != y.label AND {alike} AND 100 * {most} >= {percent} * (x.n + y.n - {most})"
     )
     more = _links(rest.selectExpr("x.id AS a", "y.id AS b").distinct(), docs, shingle, percent)
