@@ -20,9 +20,13 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that many documents share from the texts, and count their characters anew."""
+    """Keep lines that many documents share only in the first of them, and count characters anew.
+
+    A document of which nothing is left is a copy of what others keep, and goes.
+    """
     size = F.char_length("text").cast(docs.schema["n_chars"].dataType)
-    return drop_common_lines(docs).withColumn("n_chars", size).select(docs.columns)
+    left = drop_common_lines(docs, keep_first=True).where(r"n_dropped = 0 OR text RLIKE r'\S'")
+    return left.withColumn("n_chars", size).select(docs.columns)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

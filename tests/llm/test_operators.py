@@ -51,6 +51,24 @@ def test_common_lines(docs, rows):
         assert (got[doc_id]["text"] or "") == "\n".join(keep)
 
 
+def test_first_document_keeps_common_lines(spark, rows):
+    def keys(text):
+        return [low(line.strip(" \t\n\x0b\x0c\r")) for line in (text or "").split("\n")]
+
+    rows = [(-i, t) for i, t in rows] + [(None, "Subscribe to our letter\nonly here"), *[(None, "no number\nat all")] * 4]
+    counts, first = Counter(k for _, t in rows for k in set(keys(t))), {}
+    for doc_id, text in sorted((r for r in rows if r[0] is not None), key=lambda r: r[0]):
+        for k in keys(text):
+            first.setdefault(k, doc_id)
+    want = [
+        (i, "\n".join(x for x, k in zip((t or "").split("\n"), keys(t)) if not k or counts[k] < 4 or first.get(k) == i))
+        for i, t in rows
+    ]
+    got = [(r["doc_id"], r["text"] or "") for r in line_dedup.drop_common_lines(frame(spark, rows), min_documents=4, keep_first=True).collect()]
+    assert Counter(got) == Counter(want)
+    assert sum(t.lower().count("subscribe to our letter") for _, t in got) == 1
+
+
 @pytest.mark.parametrize("short_items", [False, True])
 def test_leaks(spark, docs, rows, short_items):
     texts = [t for _, t in rows if t]
@@ -303,3 +321,17 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, tmp_path):
         assert after.columns == docs.columns, name
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r["doc_id"] for r in packed.select("doc_id").distinct().collect()} == {r[0] for r in clean}
+
+
+def test_pipeline_keeps_one_of_many_copies(spark):
+    import random
+
+    import corpus_pipeline
+    from tests.llm.samples import prose
+
+    rng = random.Random(8)
+    text = "\n\n".join(prose(rng, 30).replace("\n", " ") for _ in range(5))
+    rows = [(i, text, "en", "a", len(text)) for i in range(30, 10, -1)] + [(1, "", "en", "a", 0), (2, None, "en", "a", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    left = corpus_pipeline.near_dedup(spark, corpus_pipeline.line_dedup(spark, docs, ""), "")
+    assert sorted((r["doc_id"], r["text"]) for r in left.collect()) == [(1, ""), (2, None), (11, text)]

@@ -112,9 +112,16 @@ def _without(min_chars: int, names: list[str]):
     return run
 
 
-def drop_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_chars: int = 1) -> DataFrame:
+def drop_common_lines(
+    docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_chars: int = 1, keep_first: bool = False
+) -> DataFrame:
     """Remove every line that stands in at least ``min_documents`` documents.
 
+    With ``keep_first``, a line stays in the document with the smallest doc_id
+    of those that have it, so that no text is lost from the corpus.  Rows that
+    repeat a doc_id are one document then; rows without one come last, in a
+    fixed order, and are one document where their texts are equal.
+
     Lines are compared without outer white space and with A-Z lower-cased; a
     line of fewer than ``min_chars`` characters then is never removed.  A line
     counts once for each row that has it, so repeated rows count each.
@@ -127,15 +134,24 @@ def drop_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_c
     modest_batches(docs)
     docs = docs.select([c for c in docs.columns if c not in ("n_lines", "n_dropped")])
     schema = StructType([*docs.schema, StructField("n_lines", LongType()), StructField("n_dropped", LongType())])
-    # Any grouping of rows serves: a common line goes from all documents alike.
-    docs = docs.withColumn("_row", F.coalesce(F.expr("try_cast(doc_id AS long)"), F.xxhash64("text")))
+    known = F.expr("try_cast(doc_id AS long)")
+    # For counting, any grouping of rows serves.
+    docs = docs.withColumn("_row", F.coalesce(known, F.xxhash64("text")))
     lines = stored(docs.select(F.col("_row").alias("row"), "text").mapInArrow(_keys_by_document(min_chars), "row long, line long"), "lines")
     runs = LineRuns(min_documents)
     for batch in range(BATCHES):
         part = lines.where(F.pmod(F.xxhash64("row"), F.lit(BATCHES)) == batch)
         runs.add(part.groupBy("line").agg(F.count("*").alias("documents")))
     common = stored(runs.common(), "common-lines")
-    marked = lines.join(hinted(common), "line").groupBy(F.col("row").alias("_row")).agg(F.collect_set("line").alias("_common"))
+    lines = lines.join(hinted(common), "line")
+    if keep_first:
+        nameless = stored(docs.where(known.isNull()).select(F.col("_row").alias("row")).distinct(), "rows-without-id")
+        late = F.col("other").isNotNull().alias("late")
+        ranked = lines.join(hinted(nameless.withColumn("other", F.col("row"))), "row", "left")
+        firsts = ranked.groupBy("line").agg(F.min(F.struct(late, "row")).alias("first"))
+        firsts = stored(firsts.select("line", "first.row"), "first-lines")
+        lines = lines.join(hinted(firsts), ["line", "row"], "left_anti")
+    marked = lines.groupBy(F.col("row").alias("_row")).agg(F.collect_set("line").alias("_common"))
     return docs.join(marked, "_row", "left").drop("_row").mapInArrow(_without(min_chars, schema.names), schema)
 
 
