@@ -201,6 +201,15 @@ def test_near_duplicates(docs, rows):
     assert {i: (len(sets[i]), group[i]) for i in sets} == {i: (r["n_shingles"], r["component_id"]) for i, r in got.items()}
 
 
+def test_shortest_near_duplicates(spark):
+    pairs = [" ".join(f"w{i}x{k}" for k in range(6)) for i in range(40)]
+    rows = [("a b c d e", "a b c d e f"), *((p.rsplit(" ", 1)[0], p) for p in pairs), ("g h i j", "g h i j k")]
+    docs = frame(spark, [(2 * i + k, text) for i, pair in enumerate(rows) for k, text in enumerate(pair)])
+    got = by_id(near_duplicates.near_duplicates(docs, shingle=2))
+    # Four of five shingles are common in all pairs but the last, which has three of four.
+    assert [i for i, r in sorted(got.items()) if r["kept"]] == [*range(0, 2 * len(rows), 2), 2 * len(rows) - 1]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     pages = spark.createDataFrame([], "page_id long, url string")

@@ -172,7 +172,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     classes = stored(classes, "classes")
     posts = (
         linked.join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
-        .where("n_shingles >= 100 / (100 - {0})".format(percent) if percent < 100 else "false")
+        # A set of n is at most n / (n + 1) like another, and equal sets are one class already.
+        .where(f"{100 - percent} * n_shingles >= {percent}")
         .select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "sketch", "sketch2", F.explode("lists").alias("list"))
         .distinct()
     )
