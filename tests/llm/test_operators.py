@@ -264,6 +264,17 @@ def test_personal_data_formats(spark, rows):
         assert set(want) <= set(spans)
 
 
+def test_rare_kind_of_personal_data_among_many_numbers(spark):
+    # Made-up addresses and numbers; those in ``alike`` miss the checked format by one letter.
+    phones = [f"call +1 555 {i:07d} or 555 {i:07d} now" for i in range(6000)] + ["call +1 555 1234567 now"] * 6000
+    emails = [f"write to {name}@mail.example.org today" for name in ("anna", "bela", "carl", "dora", "emil", "fred")]
+    alike = [f"write to {name}@m\u00e4il.example.org today" for name in ("gina", "hugo", "ines", "jost")]
+    got = by_id(personal_data.find_personal_data(frame(spark, list(enumerate(alike + emails + phones)))))
+    for i, text in enumerate(alike):
+        assert got[i]["checked"] == []
+        assert [tuple(s) for s in got[i]["spans"]] == [("email", 9, text.index(" today"))]
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_repeated_passages(spark, seed):
     import random

@@ -8,6 +8,7 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tickerflow.llm.frames import stored
 from tickerflow.sources.tables import read_table
@@ -26,8 +27,8 @@ ADDRESS_LIKE = r"(?:(?<![^\s@<>,;:\x22])|\G)[^\s@<>,;:\x22]++@[^\s@<>,;:\x22]++"
 NUMBER_LIKE = r"[0-9](?:[\x20().-]{0,2}[0-9]){6,}+"
 #: What a text must have for a pattern to match at all.
 SIGNS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9]", "phone": r"\+[0-9]", "address": "@", "number": "[0-9]"}
-#: Candidates that the trees are fitted on at most.
-FIT_CANDIDATES = 4000
+#: Candidates that the trees are fitted on at most, of each kind and label.
+FIT_CANDIDATES = 500
 TREES, DEPTH = 10, 3
 #: A candidate is accepted at this share of the mean score of checked personal data of its kind.
 ACCEPT = 0.7
@@ -163,26 +164,31 @@ def fit_candidates(marked: DataFrame) -> tuple[Callable[[Column], Column], dict[
     """Fit trees that tell checked personal data from other candidates.
 
     Checks are strict, so an unconfirmed candidate may still be personal data:
-    a score counts relative to the mean score of the confirmed ones of its
-    kind, measured on a quarter of the sample that the fit doesn't see.
-    Returns the scorer and the least score for each kind, or None where the
-    sample has candidates of one class only.
+    a score counts relative to the mean score of all confirmed ones of its
+    kind.  The trees see a bounded sample of different texts of each kind and
+    label, so neither frequent kinds nor copies push others out.  Returns the
+    scorer and the least score for each kind that has confirmed candidates, or
+    None where all candidates are of one class.
     """
     spans = marked.select(F.explode_outer(F.concat("_address", "_number")).alias("span"), "_checked").where("span IS NOT NULL")
     rows = spans.select(
         _candidate_kind(F.col("span.match")).alias("kind"),
         F.array(*_features(F.col("span"))).alias("values"),
         _overlaps(F.col("span"), F.col("_checked")).cast("double").alias("label"),
-        F.xxhash64("span").alias("draw"),
+        F.xxhash64("span.match").alias("match"),
+        F.xxhash64("span").alias("place"),
     )
-    sample = stored(rows.orderBy("draw", "label").limit(FIT_CANDIDATES).coalesce(1), "candidates")
-    seen, unseen = sample.where("pmod(draw, 4) != 0"), sample.where("pmod(draw, 4) = 0")
-    if seen.select("label").distinct().count() < 2:
+    group = ["kind", "label"]
+    different = rows.groupBy(*group, "match").agg(F.min(F.struct("place", "values")).alias("one"))
+    drawn = F.row_number().over(Window.partitionBy(*group).orderBy("match"))
+    sample = different.select(*group, "match", "one.values", drawn.alias("drawn")).where(F.col("drawn") <= FIT_CANDIDATES)
+    sample = stored(sample.orderBy(*group, "match").coalesce(1), "candidates")
+    if sample.select("label").distinct().count() < 2:
         return None
     trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=7, featuresCol="features")
-    model = trees.fit(seen.select("label", array_to_vector("values").alias("features")))
+    model = trees.fit(sample.select("label", array_to_vector("values").alias("features")))
     score = _score(model)
-    means = unseen.where("label = 1").groupBy("kind").agg(F.avg(score(F.col("values"))).alias("mean"))
+    means = rows.where("label = 1").groupBy("kind").agg(F.avg(score(F.col("values"))).alias("mean"))
     return score, {r["kind"]: ACCEPT * r["mean"] for r in means.collect()}
 
 
