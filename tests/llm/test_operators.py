@@ -186,6 +186,15 @@ def test_url_verdicts(spark):
     assert [got[i] for i in range(len(urls))] == list(urls.values())
 
 
+def test_url_terms_by_topic(spark):
+    # Made-up addresses.
+    blocked = ["daily-wagers.org/bonuses", "ad-tracker.org/", "adult-videos.org/", "sexy.org/webcam/nudes", "free-lotto.net/"]
+    allowed = ["adult-education.org/courses", "bet.org/bets/betting", "track.org/running", "x-ray.org/", "winners.org/awards", "ads.org/"]
+    df = spark.createDataFrame([(i, f"https://{u}") for i, u in enumerate(blocked + allowed)], "page_id long, url string")
+    got = {r["page_id"]: r["verdict"] for r in url_filter.judge_urls(df).collect()}
+    assert [got[i] for i in range(len(got))] == ["block"] * len(blocked) + ["allow"] * len(allowed)
+
+
 def test_near_duplicates(docs, rows):
     sets = {}
     for doc_id, text in rows:

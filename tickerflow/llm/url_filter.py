@@ -11,12 +11,29 @@ from pyspark.sql import functions as F
 
 from tickerflow.sources.tables import read_table
 
-#: One of these rejects an address.
-STRICT_TERMS = ("porn", "xxx", "hentai", "escort", "viagra", "cheap-pills", "spam-farm", "warez", "torrent")
+#: What makes "adult" mean pornography rather than grown-up people, as in adult education.
+_ADULT = "cam cams chat content dating film films movie movies only sex shop site sites toys video videos x xx".split()
+#: One of these rejects an address.  Each term is listed with its other forms, which count as the same term.
+STRICT_TERMS = (
+    "porn porno pornography", "xxx", "x-rated xrated", "hentai", "escort escorts", "camgirl camgirls",
+    " ".join(f"adult-{w} adult{w}" for w in _ADULT),
+    "viagra", "cialis", "cheap-pills", "spam-farm", "warez", "torrent",
+)
 #: Several different ones of these reject an address.
 SOFT_TERMS = (
-    "adult", "bet", "bonus", "casino", "cheap", "click", "crack", "dating", "deal", "free", "jackpot", "keygen",
-    "loan", "lottery", "nude", "pills", "poker", "sex", "slots", "spam", "win",
+    # Gambling
+    "bet bets betting", "bingo", "bonus bonuses", "casino casinos", "gamble gambling", "jackpot jackpots",
+    "lottery lotteries lotto", "poker", "roulette", "slots", "wager wagers wagering", "win wins winner winners winning",
+    # Sex
+    "adult adults", "dating", "erotic erotica", "naked", "nude nudes nudity", "sex sexy",
+    # Sales and spam
+    "cheap cheapest", "click clicks", "deal deals", "discount discounts", "free", "loan loans", "payday", "pill pills",
+    "prize prizes", "spam",
+    # Cracked software
+    "crack cracks cracked", "keygen keygens",
+    # Advertising and tracking
+    "ad ads advert adverts", "adserver adservers", "affiliate affiliates", "banner banners", "popup popups popunder",
+    "sponsored", "track tracker trackers tracking",
 )
 SOFT_HITS = 2
 #: (rule, verdict): a host, and how the path starts.  The longest fitting rule decides.
@@ -57,14 +74,15 @@ def _term_counts(strict: tuple[str, ...], soft: tuple[str, ...]):
         automaton = ahocorasick.Automaton()
         for kind, terms in ((0, soft), (1, strict)):
             for term in terms:
-                automaton.add_word(term, (kind, term))
+                for form in term.split():
+                    automaton.add_word(form, (kind, term, len(form)))
         automaton.make_automaton()
         for batch in batches:
             hits = [], []
             for address in batch.column("address").to_pylist():
                 found = set(), set()
-                for last, (kind, term) in automaton.iter(address):
-                    before, after = address[: last - len(term) + 1][-1:], address[last + 1 : last + 2]
+                for last, (kind, term, size) in automaton.iter(address):
+                    before, after = address[: last - size + 1][-1:], address[last + 1 : last + 2]
                     if not (before.isalpha() or after.isalpha()):
                         found[kind].add(term)
                 for kind in (0, 1):
@@ -89,7 +107,7 @@ def judge_urls(
 
     A host rule decides where one fits.  Elsewhere an Aho-Corasick automaton
     looks for the terms in host and path; a term counts only between
-    non-letters.  One strict term or ``soft_hits`` different soft ones block.
+    non-letters, and once in all its forms, which spaces separate.  One strict term or ``soft_hits`` different soft ones block.
 
     Returns (page_id, host, path, rule, verdict, n_strict, n_soft), one row for
     each row of ``pages``, repeated ones too.  A null address, or one without
