@@ -331,6 +331,35 @@ def test_quality_model_on_held_out_labels(spark):
     assert right >= 95
 
 
+def test_quality_fit_sees_one_bad_passage_of_a_long_text(spark, monkeypatch):
+    import numpy as np
+
+    seen = {}
+    monkeypatch.setattr(quality_model.PassageAttention, "fit", lambda self, x, bounds, labels: seen.update(x=x, bounds=bounds))
+    words = ["word"] * (200 * quality_model.PASSAGE_WORDS)
+    at = 101 * quality_model.PASSAGE_WORDS
+    words[at : at + quality_model.PASSAGE_WORDS] = ["###"] * quality_model.PASSAGE_WORDS
+    quality_model.fit_quality(frame(spark, [(1, " ".join(words))]), spark.createDataFrame([(1, 0)], "doc_id long, label int"))
+    assert seen["bounds"].tolist() == [0, 200]
+    assert np.flatnonzero((seen["x"] != seen["x"][0]).any(axis=1)).tolist() == [101]
+
+
+def test_quality_fit_in_parts(monkeypatch):
+    import numpy as np
+
+    rng = np.random.default_rng(2)
+    bounds = np.concatenate([[0], np.cumsum(rng.integers(1, 9, 30))])
+    x, labels = rng.normal(size=(bounds[-1], quality_model.FEATURES)), rng.integers(0, 2, 30)
+    monkeypatch.setattr(quality_model, "STEPS", 5)
+    scores = []
+    for size in (1000, 7, 1):
+        monkeypatch.setattr(quality_model, "PART_PASSAGES", size)
+        model = quality_model.PassageAttention()
+        model.fit(x, bounds, labels)
+        scores.append(model.score(x, bounds))
+    assert np.allclose(scores[0], scores[1]) and np.allclose(scores[0], scores[2])
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, tmp_path):
     import random
 

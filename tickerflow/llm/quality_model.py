@@ -14,8 +14,10 @@ from tickerflow.llm.hashing import slices, split_words
 from tickerflow.sources.tables import read_table
 
 PASSAGE_WORDS = 32
-#: Labelled documents that the model is fitted on at most, and passages of each, evenly spread.
-FIT_DOCUMENTS, FIT_PASSAGES = 4000, 64
+#: Labelled documents that the model is fitted on at most, each with all its passages.
+FIT_DOCUMENTS = 4000
+#: Passages after which a fit step goes on with the next part of the documents, to save memory.
+PART_PASSAGES = 50_000
 HIDDEN, GATE, STEPS, RATE = 16, 8, 400, 0.02
 GOOD_SCORE = 0.7
 #: Characters that make up a class each; other bytes are letters outside ASCII.
@@ -80,22 +82,32 @@ class PassageAttention:
         """Probability of label 1 for each document."""
         return self._forward(x, bounds)["score"]
 
+    def _slopes(self, x: np.ndarray, bounds: np.ndarray, labels: np.ndarray, total: int) -> dict[str, np.ndarray]:
+        """What some of ``total`` documents add to the gradient of the mean log loss."""
+        p, sizes = self.weights, np.diff(bounds)
+        f = self._forward(x, bounds)
+        error = (f["score"] - labels) / total
+        dz = np.repeat(error[:, None] * p["c"], sizes, axis=0)
+        mean = np.repeat(f["z"], sizes, axis=0)
+        de = f["attention"] * ((f["h"] - mean) * dz).sum(axis=1)
+        gate = de[:, None] * p["a"]
+        dv, du = gate * f["g"] * (1 - f["t"] ** 2), gate * f["t"] * f["g"] * (1 - f["g"])
+        dh = (f["attention"][:, None] * dz + dv @ p["v"].T + du @ p["u"].T) * (1 - f["h"] ** 2)
+        return {"w": x.T @ dh, "b": dh.sum(axis=0), "v": f["h"].T @ dv, "u": f["h"].T @ du,
+                "a": (f["t"] * f["g"]).T @ de, "c": f["z"].T @ error, "d": np.array([error.sum()])}
+
     def fit(self, x: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> None:
         """Minimise the mean log loss with Adam."""
-        p, sizes = self.weights, np.diff(bounds)
+        p = self.weights
         moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in p.items()}
+        edges = np.unique([*np.searchsorted(bounds, np.arange(0, bounds[-1], PART_PASSAGES)), len(labels)])
         for step in range(1, STEPS + 1):
-            f = self._forward(x, bounds)
-            error = (f["score"] - labels) / len(labels)
-            dz = np.repeat(error[:, None] * p["c"], sizes, axis=0)
-            mean = np.repeat(f["z"], sizes, axis=0)
-            de = f["attention"] * ((f["h"] - mean) * dz).sum(axis=1)
-            gate = de[:, None] * p["a"]
-            dv, du = gate * f["g"] * (1 - f["t"] ** 2), gate * f["t"] * f["g"] * (1 - f["g"])
-            dh = (f["attention"][:, None] * dz + dv @ p["v"].T + du @ p["u"].T) * (1 - f["h"] ** 2)
-            slopes = {"w": x.T @ dh, "b": dh.sum(axis=0), "v": f["h"].T @ dv, "u": f["h"].T @ du,
-                      "a": (f["t"] * f["g"]).T @ de, "c": f["z"].T @ error, "d": np.array([error.sum()])}
-            for k, slope in slopes.items():
+            parts = [
+                self._slopes(x[bounds[i] : bounds[j]].astype(np.float64), bounds[i : j + 1] - bounds[i], labels[i:j], len(labels))
+                for i, j in zip(edges[:-1], edges[1:])
+            ]
+            for k in p:
+                slope = sum(part[k] for part in parts)
                 one, two = moments[k]
                 one += 0.1 * (slope - one)
                 two += 0.01 * (slope**2 - two)
@@ -105,10 +117,7 @@ class PassageAttention:
 def _fit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         x, bounds = encode_passages(batch.column("text"))
-        packed = []
-        for a, b in zip(bounds[:-1], bounds[1:]):
-            chosen = np.unique(np.linspace(a, b - 1, min(b - a, FIT_PASSAGES)).astype(np.int64))
-            packed.append(x[chosen].tobytes())
+        packed = [x[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
         yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(packed, pa.binary())], ["label", "passages"])
 
 
@@ -130,7 +139,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> PassageAttention:
     # The order of rows depends on the cluster, the fit should not.
     sample = sample.sort_values(["label", "passages"])
     parts = [np.frombuffer(p, np.float32).reshape(-1, FEATURES) for p in sample["passages"]]
-    model.fit(np.concatenate(parts).astype(np.float64), np.concatenate([[0], np.cumsum([len(p) for p in parts])]), sample["label"].to_numpy())
+    model.fit(np.concatenate(parts), np.concatenate([[0], np.cumsum([len(p) for p in parts])]), sample["label"].to_numpy())
     return model
 
 
