@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import normalise
+from tickerflow.operators.records import unify_records
 from tickerflow.plans import analytics, forum, ingest
+from tickerflow.sources.tables import read_table
 from tickerflow.streaming import jobs
 
 PAIRS = [
@@ -41,3 +43,20 @@ def test_incremental_ingest_any_batch_split(spark, sf_small):
         got = jobs.incremental_news_ingest(spark, sf_small, slices=slices)
         assert rows(got, ingest.NEWS_COLUMNS) == want
         assert got.groupBy("url").count().where(F.col("count") > 1).isEmpty()
+
+
+def test_messages_of_a_lagging_partition_pass_once(spark, sf_small, tmp_path):
+    messages = read_table(spark, sf_small, "topic_messages").where("topic = 'news'")
+    middle = messages.agg(F.percentile_approx("broker_time", 0.5)).first()[0]
+    new, old = messages.where(F.col("broker_time") > middle), messages.where(F.col("broker_time") <= middle)
+    folder = str(tmp_path / "messages")
+    for part in (new, old.union(new)):
+        part.coalesce(1).write.mode("append").parquet(folder)
+        stream = spark.readStream.schema(messages.schema).parquet(folder)
+        query = (
+            jobs.cleaned_records(stream).writeStream.format("parquet").option("path", str(tmp_path / "out"))
+            .option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start()
+        )
+        query.awaitTermination()
+    want = unify_records(messages, distinct=False).select(*jobs.RECORD_KEY).distinct()
+    assert rows(spark.read.parquet(str(tmp_path / "out")), jobs.RECORD_KEY) == rows(want, jobs.RECORD_KEY)

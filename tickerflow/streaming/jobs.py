@@ -7,7 +7,7 @@ counterpart.  Row-local work (parsing, tagging, scoring) is the same column
 expressions the batch jobs use.
 
 Stateful rules use Spark state where Spark's semantics match:
-``dropDuplicates`` with a watermark for redelivered messages,
+``dropDuplicates`` on the message key for redelivered messages,
 ``dropDuplicatesWithinWatermark`` for horizon dedup, windowed aggregation
 with a watermark for sentiment windows.  Rules that need "the first row in
 an order" across the whole stream run in ``foreachBatch`` against a ledger
@@ -183,9 +183,12 @@ def stream_sentiment(spark: SparkSession, folder: str, echo: bool = True) -> Dat
 
 def cleaned_records(messages: DataFrame) -> DataFrame:
     """Unified records, one per message (redeliveries dropped), with the text
-    to tag and the text to score (URLs and emoji removed)."""
-    r = unify_records(messages, distinct=False, extra=("broker_time",))
-    r = r.withWatermark("broker_time", "1 hour").dropDuplicates([*RECORD_KEY, "broker_time"])
+    to tag and the text to score (URLs and emoji removed).
+
+    The keys of all messages stay in the query's checkpointed state: a
+    watermark would bound them, but also drop what a lagging partition delivers late.
+    """
+    r = unify_records(messages, distinct=False).dropDuplicates(RECORD_KEY)
     doc = combine_text("title", "text")
     return r.select(*RECORD_KEY, "source", "event_time", doc.alias("doc"), scoring_text(doc).alias("scored"))
 
