@@ -1,4 +1,4 @@
-"""Removal of passages that stand earlier in the corpus, by factoring documents against reference blocks."""
+"""Removal of passages that stand earlier in the corpus, found by equal blocks and windows of words."""
 
 from __future__ import annotations
 
@@ -144,9 +144,9 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     Earlier means in a document with a smaller doc_id, or before in the same
     one; passages are judged on the input, not on what is left.  Documents are
     cut into blocks at anchors that depend on the words alone.  The first place
-    of each block's content is the reference that later ones are factored
-    against: a block that repeats one goes whole.  Where blocks agree only in
-    their anchor, at the edge of a common factor, single windows are compared.
+    of each block's content is kept, and a block that repeats it goes whole.
+    Where blocks agree only in their anchor, at the edge of a common passage,
+    single windows are compared.
 
     Returns (doc_id, kept_text, n_words, n_removed), one row for each row:
     the words left, joined by one space.  Words are runs of characters other
