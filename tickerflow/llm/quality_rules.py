@@ -151,5 +151,10 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def well_written(docs: DataFrame) -> DataFrame:
-    """The documents that pass the quality rules; their columns are unchanged."""
-    return judge_quality(docs.withColumn("_row", F.struct(*[F.col(f"`{c}`") for c in docs.columns]))).where("kept").select("_row.*")
+    """The documents that pass the quality rules; their columns are unchanged.
+
+    The verdicts are stored before rows are dropped: a filter on them would be
+    pushed below the counts and repeat each of them many times.
+    """
+    rows = docs.withColumn("_row", F.struct(*[F.col(f"`{c}`") for c in docs.columns]))
+    return stored(judge_quality(rows).select("_row", "kept"), "quality-verdicts").where("kept").select("_row.*")
