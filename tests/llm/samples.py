@@ -6,7 +6,7 @@ import random
 
 WORDS = "the of and to in river stone light under maple quiet harbor winter glass paper engine north field".split()
 #: Made up for the tests: empty, blank and null texts, a lone word, odd spaces, capitals outside ASCII.
-ODD = [None, "A, b. c., d!, É. <|endoftext|>, x.Y, ²,", "", "  \n\t", "Word", "a\x0bb\x0cc\r\nd", "ÉTÉ été Été   wide", "x" * 5000, "\n\n\n", "word word word word"]
+ODD = [None, "A, b. c., d!, É. <|endoftext|>, x.Y, ²,", "A <|ENDOFTEXT|> b<|EndOfText|>. <|endoftext|>.", "", "  \n\t", "Word", "a\x0bb\x0cc\r\nd", "ÉTÉ été Été   wide", "x" * 5000, "\n\n\n", "word word word word"]
 
 
 def prose(rng: random.Random, n: int) -> str:

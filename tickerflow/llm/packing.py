@@ -35,8 +35,9 @@ class WordIds:
     """Token ids of texts, looked up word by word.
 
     The tokenizer drops white space and never joins tokens across it, nor a
-    letter with a full stop or comma, and it lower-cases.  So a text's ids are
-    those of its words in turn, and each different word is tokenised once.
+    letter with a full stop or comma, and it lower-cases all but its special
+    tokens, which it finds first.  So a text's ids are those of its words in
+    turn, and each different word is tokenised once.
     """
 
     def __init__(self, path: str):
@@ -45,8 +46,14 @@ class WordIds:
         self.tokenizer = Tokenizer.from_file(path)
         self.marks = dict(zip(SENTENCE_MARKS, self._encoded(list(SENTENCE_MARKS))))
         self.ends = [np.frombuffer(self.marks[m], "<u4")[0] for m in ".!?"]
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {"": b""}
 
+    def _lower(self, word: str) -> str:
+        """``word`` in lower case, unless that is not sure to leave its ids as they are."""
+        low = word.lower() if word.isascii() else word
+        return word if any(t in low for t in self.special) else low
+
     def _encoded(self, words: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
@@ -55,7 +62,7 @@ class WordIds:
         for word in new:
             mark = word[-1] if word[-1] in ".," and word[-2:-1].isalpha() else ""
             stem = word[:-1] if mark else word
-            cut[word] = (stem.lower() if stem.isascii() else stem), mark
+            cut[word] = self._lower(stem), mark
         stems = list({stem for stem, _ in cut.values()}.difference(self.known))
         self.known.update(zip(stems, self._encoded(stems)))
         for word, (stem, mark) in cut.items():
@@ -124,17 +131,21 @@ class _Block:
 
     def _cuts(self) -> list[int]:
         step = self.size // 4
-        cost = {0: 0}
+        places, costs = [np.zeros(1, np.int64)], [np.zeros(1, np.int64)]
         base = 0
         for _, ids, ends, _ in self.docs:
-            inner = np.concatenate([[0], ends[(ends > 0) & (ends < len(ids))], [len(ids)]])
-            for k in np.flatnonzero(np.diff(inner) > step):
-                cost.update((base + int(p), HARD_CUT) for p in range(int(inner[k]) + step, int(inner[k + 1]), step))
-            cost.update((base + p, SENTENCE_CUT) for p in inner[1:-1].tolist())
+            inner = ends[(ends > 0) & (ends < len(ids))]
+            edges = np.concatenate([[0], inner, [len(ids)]])
+            hard = [np.arange(edges[k] + step, edges[k + 1], step) for k in np.flatnonzero(np.diff(edges) > step)]
+            own = np.concatenate([inner, *hard, [len(ids)]])
+            cost = np.full(len(own), HARD_CUT)
+            cost[: len(inner)], cost[-1] = SENTENCE_CUT, 0
+            places.append(own + base)
+            costs.append(cost)
             base += len(ids)
-            cost[base] = 0
-        places = np.array(sorted(cost))
-        return choose_cuts(places, np.array([cost[p] for p in places.tolist()]), self.size)
+        at, cost = np.concatenate(places), np.concatenate(costs)
+        order = np.argsort(at, kind="stable")
+        return choose_cuts(at[order], cost[order], self.size)
 
     def pack(self, last: bool) -> Iterator[tuple]:
         """Pieces of all finished sequences; the last sequence stays open unless the input has ended."""
