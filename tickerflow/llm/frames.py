@@ -19,11 +19,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Later jobs start from the files, so neither a lost executor nor a second
     use computes it again.
     """
-    path = new_work_dir(df.sparkSession, name)
+    return stored_at(df, new_work_dir(df.sparkSession, name))
+
+
+def stored_at(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path``, which must not exist yet, and read back."""
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def removed(spark: SparkSession, path: str) -> None:
+    """Remove what this run wrote to ``path`` and no longer reads."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def hinted(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """A stored table of narrow rows, marked for broadcast only if it has at most ``rows`` of them.
 
