@@ -9,6 +9,7 @@ import pytest
 
 from tests.conftest import data_root
 from tickerflow.plans import feeds
+from tickerflow.sources import feeds as feed_readers
 
 
 class Anchors(HTMLParser):
@@ -222,3 +223,20 @@ def test_story_clusters_match_union_find(spark, which):
     want = sorted((u, min(m), len(m)) for m in members.values() for u in m)
     got = sorted((r.url, r.story, r.size) for r in feeds.story_clusters(spark, folder).collect())
     assert got and got == want
+
+
+def test_markup_hidden_in_markup(spark):
+    # Made up for the test: markers inside one another, quoted '>' and character references.
+    page = """<script>x = "<!--"</script><a class="nn-tab-link" title="a>b" href="/1">It&#8217;s &mdash; &#x41;&amp;lt; 1 < 2 & <b>so</b></a>
+    <!-- <script> --><a class='nn-tab-link' href='/2'>two</a><script>'<a class="nn-tab-link" href="/3">no</a>'</script>"""
+    pages = spark.createDataFrame([(1, 200, page)], "poll_id long, status int, html string").selectExpr(
+        "*", "current_timestamp() AS fetched_at", "'x' AS source")
+    got = sorted((r.position, r.title, r.url) for r in feed_readers.html_anchors(pages).collect())
+    assert got == [(0, "It\u2019s \u2014 A&lt; 1 < 2 & so", "/1"), (1, "two", "/2")]
+
+
+def test_item_titles_keep_outer_spaces(spark):
+    body = "<rss><channel><item><title> a  b </title><link>u</link></item></channel></rss>"
+    docs = spark.createDataFrame([(1, 200, body)], "poll_id long, status int, body string").selectExpr(
+        "*", "current_timestamp() AS fetched_at", "'x' AS source", "'S' AS symbol")
+    assert feed_readers.rss_items(docs).first()["title"] == " a  b "

@@ -3,7 +3,7 @@
 Feeds write ISO-8601 instants (with or without a fraction, ending in ``Z`` or
 ``+00:00``), ``yyyy-MM-dd HH:mm:ss+00:00`` texts, epoch seconds and RFC 822
 dates (``Mon, 02 Mar 2026 06:59:33 +0000`` or ``GMT``).  Anything else,
-including the text ``None``, parses to NULL.  Fractions are kept to the
+including the text ``None``, parses to NULL.  Fractions are cut to the
 microsecond.  The session time zone must be UTC (see ``tickerflow.session``).
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # ISO date and time, optional fraction, UTC designator; the separator is 'T'
 # or a space.
-_ISO = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(?:\.(\d{1,6}))?(?:Z|\+00:00)$"
+_ISO = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(?:\.(\d+))?(?:Z|\+00:00)$"
 # Plain digits, or the exponent form that a JSON number takes when read as text.
 _EPOCH = r"^(?:\d{1,12}(?:\.\d{1,6})?|\d(?:\.\d{1,16})?E\d{1,2})$"
 # Optional English weekday, day, month name, year, time, and +0000 or GMT.
@@ -22,7 +22,7 @@ _RFC822 = r"^(?:(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun), )?(\d{1,2} [A-Z][a-z]{2} \d{4}
 
 
 def _with_fraction(base: Column, fraction: Column) -> Column:
-    micros = F.when(fraction == "", F.lit(0)).otherwise(F.rpad(fraction, 6, "0").try_cast("bigint"))
+    micros = F.when(fraction == "", F.lit(0)).otherwise(F.rpad(F.substring(fraction, 1, 6), 6, "0").try_cast("bigint"))
     return F.timestamp_micros(F.unix_micros(base) + micros)
 
 

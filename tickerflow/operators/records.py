@@ -42,8 +42,15 @@ def decode_text(value: Column | str = "value") -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is one whole, valid JSON object."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the text is one whole, valid JSON object.
+
+    Spark's JSON functions stop reading after the first value.  So the text is
+    read as the first of two array elements, and the second, the text's own
+    hash, is found in its place only if nothing else follows the object.
+    """
+    mark = F.xxhash64(text).cast("string")
+    parts = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')), "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce(text.rlike(r"^[ \t\r\n]*\{") & (F.size(parts) == 2) & (F.get(parts, F.lit(1)) == mark), F.lit(False))
 
 
 def parse_record(df: DataFrame, schema: str, value: str = "value", into: str = "record") -> DataFrame:

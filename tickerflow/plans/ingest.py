@@ -16,6 +16,7 @@ from tickerflow.functions.tagging import tag_keywords
 from tickerflow.functions.text import combine_text, content_hash
 from tickerflow.functions.times import render_utc_seconds
 from tickerflow.operators.dedup import exclude_seen, first_per_key, greedy_two_key_dedup
+from tickerflow.operators.records import is_json_object
 from tickerflow.plans.common import lexicon, ticker_dictionary
 from tickerflow.sources import feeds
 from tickerflow.sources.tables import read_table
@@ -96,7 +97,7 @@ def ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("status") == 200)
         & (F.col("query") == NEWS_QUERY)
         & (F.col("language") == NEWS_LANGUAGE)
-        & feeds.parses_as_object(F.col("body"))
+        & is_json_object(F.col("body"))
     ).select(
         "source", "poll_id",
         F.coalesce(F.size(F.from_json("body", feeds.NEWS_BODY_SCHEMA)["articles"]), F.lit(-1)).alias("n"),

@@ -9,11 +9,15 @@ with the poll table and needs no shuffle.
 
 from __future__ import annotations
 
+import json
+from html.entities import html5
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerflow.functions.patterns import WS
 from tickerflow.functions.times import parse_iso_instant, parse_rfc822
+from tickerflow.operators.records import is_json_object
 
 # Reply of the news search service; only the fields the jobs use are declared.
 NEWS_BODY_SCHEMA = (
@@ -32,36 +36,37 @@ RSS_SCHEMA = (
     "_corrupt string"
 )
 
-# HTML comments and script elements, removed before looking for anchors.
-HTML_COMMENT = r"(?s)<!--.*?-->"
-HTML_SCRIPT = r"(?is)<script\b[^>]*>.*?</script\s*>"
+# The rest of an opening tag; a quoted attribute may contain '>'.
+_TAG_REST = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
+# HTML comments and script elements, removed before looking for anchors.  One
+# pattern for both, so that whichever starts first hides the other.
+HTML_HIDDEN = rf"(?is)<!--.*?-->|<script\b{_TAG_REST}.*?</script\s*>"
 # A closed anchor element: an opening <a ...> tag, text that opens no other
 # anchor, and the closing tag.  An unclosed anchor therefore matches nothing.
-CLOSED_ANCHOR = r"(?is)<a\s[^>]*>(?:(?!<a[\s>]).)*?</a\s*>"
-_OPEN_TAG = r"(?is)^<a\s[^>]*>"
+CLOSED_ANCHOR = rf"(?is)<a\s{_TAG_REST}(?:(?!<a[\s>]).)*?</a\s*>"
+_OPEN_TAG = rf"(?is)^<a\s{_TAG_REST}"
 _CLASS_ATTR = r"""(?is)\sclass\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
 _HREF_ATTR = r"""(?is)\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
-_ANY_TAG = r"(?s)<[^>]*>"
-
-# Named character references decoded in markup text, '&amp;' last so that
-# '&amp;lt;' becomes '&lt;' and not '<'.
-HTML_ENTITIES = (
-    ("&lt;", "<"),
-    ("&gt;", ">"),
-    ("&quot;", '"'),
-    ("&apos;", "'"),
-    ("&#39;", "'"),
-    ("&nbsp;", "\u00a0"),
-    ("&amp;", "&"),
-)
+_ANY_TAG = rf"(?s)</?[A-Za-z]{_TAG_REST}"
+
+# Character names of HTML with what they stand for, as a JSON object.
+_NAMED = json.dumps({name: text for name, text in html5.items() if name.endswith(";")})
 
 
 def decode_entities(text: Column) -> Column:
-    """Decode the common named character references of HTML text."""
-    out = text
-    for ref, ch in HTML_ENTITIES:
-        out = F.replace(out, F.lit(ref), F.lit(ch))
-    return out
+    """Decode the named, decimal and hexadecimal character references of HTML text, each once."""
+    named = F.from_json(F.lit(_NAMED), "map<string,string>")
+
+    def decoded(piece: Column) -> Column:
+        decimal = F.regexp_extract(piece, "^&#([0-9]{1,7});$", 1).try_cast("int")
+        code = F.coalesce(decimal, F.conv(F.regexp_extract(piece, "^&#[xX]([0-9a-fA-F]{1,6});$", 1), 16, 10).try_cast("int"))
+        character = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+        valid = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+        name = F.try_element_at(named, F.substring(piece, 2, 64))
+        return F.when(~F.startswith(piece, F.lit("&")), piece).when(valid, character).otherwise(F.coalesce(name, piece))
+
+    pieces = F.regexp_extract_all(text, F.lit("(?s)&#?[0-9A-Za-z]+;|[^&]+|&"), 0)
+    return F.when(F.contains(text, F.lit("&")), F.array_join(F.transform(pieces, decoded), "")).otherwise(text)
 
 
 def strip_ws(text: Column) -> Column:
@@ -69,11 +74,6 @@ def strip_ws(text: Column) -> Column:
     return F.regexp_replace(text, f"^{WS}+|{WS}+$", "")
 
 
-def parses_as_object(text: Column) -> Column:
-    """True when the text is one complete JSON object."""
-    return F.json_object_keys(text).isNotNull()
-
-
 def news_articles(responses: DataFrame) -> DataFrame:
     """One row per article of the successful, readable news replies.
 
@@ -81,7 +81,7 @@ def news_articles(responses: DataFrame) -> DataFrame:
     source_name, author, title, description, url, published_text,
     published_at (ISO-8601 UTC, NULL when missing or unreadable).
     """
-    ok = responses.where((F.col("status") == 200) & parses_as_object(F.col("body")))
+    ok = responses.where((F.col("status") == 200) & is_json_object(F.col("body")))
     parsed = ok.select(
         "poll_id", "fetched_at", "query", "language", F.from_json("body", NEWS_BODY_SCHEMA)["articles"].alias("a")
     ).where(F.col("a").isNotNull())
@@ -108,7 +108,7 @@ def tweet_posts(responses: DataFrame) -> DataFrame:
     Columns: poll_id, fetched_at, position, id, author_id (bigint), text,
     created_text, created_at (timestamp with milliseconds).
     """
-    ok = responses.where((F.col("status") == 200) & parses_as_object(F.col("body")))
+    ok = responses.where((F.col("status") == 200) & is_json_object(F.col("body")))
     parsed = ok.select("poll_id", "fetched_at", F.from_json("body", TWEET_BODY_SCHEMA)["data"].alias("d"))
     items = parsed.where(F.col("d").isNotNull()).select(
         "poll_id", "fetched_at", F.posexplode("d").alias("position", "x")
@@ -135,7 +135,7 @@ def rss_items(documents: DataFrame) -> DataFrame:
     ok = documents.where((F.col("status") == 200) & (F.col("body") != ""))
     parsed = ok.select(
         "poll_id", "fetched_at", "source", "symbol",
-        F.from_xml("body", RSS_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})["channel"]["item"].alias("items"),
+        F.from_xml("body", RSS_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "ignoreSurroundingSpaces": "false"})["channel"]["item"].alias("items"),
     )
     items = parsed.where(F.col("items").isNotNull()).select(
         "poll_id", "fetched_at", "source", "symbol", F.posexplode("items").alias("position", "x")
@@ -156,7 +156,7 @@ def rss_items(documents: DataFrame) -> DataFrame:
 
 def is_well_formed_rss(body: Column) -> Column:
     """True when the body parses as XML."""
-    return F.from_xml(body, RSS_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})["_corrupt"].isNull()
+    return F.from_xml(body, RSS_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "ignoreSurroundingSpaces": "false"})["_corrupt"].isNull()
 
 
 def _attr(open_tag: Column, pattern: str) -> Column:
@@ -178,7 +178,7 @@ def html_anchors(pages: DataFrame, css_class: str = "nn-tab-link") -> DataFrame:
     NULL when absent).
     """
     ok = pages.where(F.col("status") == 200)
-    visible = F.regexp_replace(F.regexp_replace(F.col("html"), HTML_COMMENT, ""), HTML_SCRIPT, "")
+    visible = F.regexp_replace(F.col("html"), HTML_HIDDEN, "")
     anchors = F.regexp_extract_all(visible, F.lit(CLOSED_ANCHOR), 0)
 
     def has_class(a: Column) -> Column:
@@ -188,7 +188,7 @@ def html_anchors(pages: DataFrame, css_class: str = "nn-tab-link") -> DataFrame:
     picked = F.filter(anchors, has_class)
     rows = ok.select("poll_id", "fetched_at", "source", F.posexplode(picked).alias("position", "a"))
     open_tag = F.regexp_extract("a", _OPEN_TAG, 0)
-    inner = F.regexp_replace(F.regexp_replace("a", r"(?is)^<a\s[^>]*>|</a\s*>$", ""), _ANY_TAG, "")
+    inner = F.regexp_replace(F.regexp_replace("a", rf"{_OPEN_TAG}|</a\s*>$", ""), _ANY_TAG, "")
     return rows.select(
         "poll_id",
         "fetched_at",
