@@ -44,3 +44,9 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     root = checkpoint_root(spark)
     path = os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}") if "://" not in root else f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
     return path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True if there is a file or folder at ``path``; storage errors are raised."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
