@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from tickerflow.functions.times import parse_event_time
 
+# Identifies a message.
+RECORD_KEY = ["topic", "partition", "offset"]
+
 # Topics whose values are JSON records, and the field holding each one's time.
 RECORD_TOPICS = ("news", "finance-news", "reddit", "yahoo_news", "tweets")
 TIME_FIELD = {
