@@ -46,11 +46,12 @@ def test_names_join_their_tokens():
 
 def test_finds_most_landed_names(spark, sf_small):
     """Landed spans come from another recogniser; those that stand in their text should nearly all be found."""
-    found = entities.recognise_org_entities(spark, sf_small)
-    text = records(spark, sf_small).select(*RECORD_KEY, combine_text("title", "text").alias("doc"))
-    landed = read_table(spark, sf_small, "entity_spans").where("label = 'ORG'").drop("label").distinct()
-    real = landed.join(text, RECORD_KEY).where("substring(doc, start_char + 1, length(span)) = span").drop("doc")
-    share = real.join(found, [*RECORD_KEY, "start_char", "span"], "left_semi").count() / real.count()
-    assert share >= 0.85
-    assert found.columns == read_table(spark, sf_small, "entity_spans").select(found.columns).columns
-    assert found.count() == found.select(*RECORD_KEY, "start_char").distinct().count()
+    found = [tuple(r) for r in entities.recognise_org_entities(spark, sf_small).collect()]
+    docs = records(spark, sf_small).select(*RECORD_KEY, combine_text("title", "text")).collect()
+    text = {tuple(r[:3]): r[3] for r in docs}
+    landed = read_table(spark, sf_small, "entity_spans").where("label = 'ORG'")
+    spans = {tuple(r) for r in landed.select(*RECORD_KEY, "start_char", "span", "label").collect()}
+    real = {s for s in spans if text.get(s[:3], "")[s[3]:].startswith(s[4])}
+    assert len(real & set(found)) >= 0.85 * len(real) > 0
+    assert all(text[s[:3]][s[3]:].startswith(s[4]) for s in found)
+    assert len({s[:4] for s in found}) == len(found)
