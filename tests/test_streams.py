@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.conftest import normalise
 from tickerflow.operators.records import unify_records
 from tickerflow.plans import analytics, forum, ingest
+from tickerflow.plans.common import ticker_dictionary
 from tickerflow.sources.tables import read_table
 from tickerflow.streaming import jobs
 
@@ -60,3 +61,13 @@ def test_messages_of_a_lagging_partition_pass_once(spark, sf_small, tmp_path):
         query.awaitTermination()
     want = unify_records(messages, distinct=False).select(*jobs.RECORD_KEY).distinct()
     assert rows(spark.read.parquet(str(tmp_path / "out")), jobs.RECORD_KEY) == rows(want, jobs.RECORD_KEY)
+
+
+def test_enrichment_parses_no_message_to_drop_untagged_rows(spark, sf_small):
+    messages = read_table(spark, sf_small, "topic_messages")
+    enriched = jobs.enrich(messages, ticker_dictionary(spark, sf_small))
+    plan = enriched._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if line.lstrip(" :+-").startswith("Filter")]
+    assert filters
+    assert not [line for line in filters if "from_json" in line]
+    assert enriched.where(F.size("detected_symbols") == 0).isEmpty()
