@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, duck, normalise
 from tickerflow.functions.times import parse_event_time
-from tickerflow.operators.records import is_json_object
+from tickerflow.operators.records import is_json_object, unify_records
 from tickerflow.plans import daily, forum, ingest
+from tickerflow.sources.tables import read_table
 
 
 def rows(df):
@@ -60,3 +61,12 @@ def test_only_one_whole_json_object_passes(spark):
 def test_long_fractions_are_cut(spark):
     got = spark.range(1).select(parse_event_time(F.lit("2026-03-02T01:02:03.1234567Z")).cast("string")).first()[0]
     assert got == "2026-03-02 01:02:03.123456"
+
+
+def test_time_filter_parses_no_message_again(spark, sf_small):
+    def parsed_in_filters(df):
+        plan = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        return sum(line.count("from_json") for line in plan if line.lstrip(" :+-").startswith("Filter"))
+
+    records = unify_records(read_table(spark, sf_small, "topic_messages"), distinct=False)
+    assert parsed_in_filters(records.where(F.col("event_time").isNotNull())) == parsed_in_filters(records)
