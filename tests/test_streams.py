@@ -12,6 +12,7 @@ from tickerflow.plans import analytics, forum, ingest
 from tickerflow.plans.common import ticker_dictionary
 from tickerflow.sources.tables import read_table
 from tickerflow.streaming import jobs
+from tickerflow.streaming.replay import Replay
 
 PAIRS = [
     ("mention_counts", jobs.stream_mention_counts, analytics.mention_counts),
@@ -71,3 +72,12 @@ def test_enrichment_parses_no_message_to_drop_untagged_rows(spark, sf_small):
     assert filters
     assert not [line for line in filters if "from_json" in line]
     assert enriched.where(F.size("detected_symbols") == 0).isEmpty()
+
+
+def test_slice_of_one_file_is_staged_for_every_core(spark, sf_small):
+    messages = read_table(spark, sf_small, "topic_messages").coalesce(1)
+    replay = Replay(spark, "one-file", {"messages": (messages, "broker_time")}, slices=1)
+    replay.stage(0)
+    staged = spark.read.parquet(replay.path("in", "messages"))
+    assert len(staged.inputFiles()) == spark.sparkContext.defaultParallelism > 1
+    assert staged.count() == messages.count()
