@@ -393,3 +393,16 @@ def test_pipeline_keeps_one_of_many_copies(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     left = corpus_pipeline.near_dedup(spark, corpus_pipeline.line_dedup(spark, docs, ""), "")
     assert sorted((r["doc_id"], r["text"]) for r in left.collect()) == [(1, ""), (2, None), (11, text)]
+
+
+def test_spellings_of_a_word_share_its_token_ids():
+    import pyarrow as pa
+
+    # Made up for the test: case, symbols, apostrophes, letters that a mark joins, and a special token.
+    texts = ["Word, word. WORD*** it'S caf\u00e9*** \u00d7. x,'s", "H\u0331x h\u0331x T\u0308,", "<|endoftext|>. A<|ENDOFTEXT|>b", None]
+    words = packing.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    assert [len(ids) for ids, _ in words.ids(pa.array(["Word, word. WORD***"]))] == [6]
+    assert len(words.known) == 4
+    for text in texts:
+        (ids, _), = words.ids(pa.array([text], pa.string()))
+        assert ids.tolist() == words.tokenizer.encode(text or "", add_special_tokens=False).ids

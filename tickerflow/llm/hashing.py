@@ -38,6 +38,12 @@ def seeds(n: int) -> np.ndarray:
 
 _IN_WORD = np.ones(256, bool)
 _IN_WORD[list(SPACE)] = False
+_LETTER, _SYMBOL, _LATIN_END = np.zeros((3, 256), bool)
+_LETTER[65:91] = _LETTER[97:123] = True
+_SYMBOL[[b for b in range(33, 127) if not chr(b).isalnum() and chr(b) != "'"]] = True
+#: Second bytes of the letters from U+00C0 to U+00FF; the others there are a times and a division sign.
+_LATIN_END[0x80:0xC0] = True
+_LATIN_END[[0x97, 0xB7]] = False
 _BYTES = mix((np.arange(256, dtype=np.uint64) + np.uint64(1)) * _STEP)
 _LOWER_BYTES = _BYTES.copy()
 _LOWER_BYTES[65:91] = _BYTES[97:123]
@@ -91,10 +97,12 @@ class Words:
         return mix((total[end] - total[start]) * _power_tables(len(total))[1][start] + (end - start).astype(np.uint64))
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
+def split_words(texts: pa.Array, lower: bool = False, in_word: np.ndarray = _IN_WORD, symbols: bool = False) -> Words:
     """Runs of characters other than ASCII white space; null texts have none.
 
-    ``lower`` makes A-Z equal to a-z in the hashes.
+    ``lower`` makes A-Z equal to a-z in the hashes.  ``in_word`` says of each
+    byte whether it belongs to words.  ``symbols`` also starts a word at an ASCII
+    symbol, apostrophes aside, that follows a letter of Latin-1.
     """
     if texts.null_count:
         texts = texts.fill_null("")
@@ -103,11 +111,15 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     buffer = texts.buffers()[2]
     data = np.frombuffer(buffer, np.uint8)[bounds[0] : bounds[-1]] if buffer is not None else np.zeros(0, np.uint8)
     bounds = bounds - bounds[0]
-    inside = _IN_WORD[data]
+    inside = in_word[data]
     before, after = np.zeros(len(data), bool), np.zeros(len(data), bool)
     before[1:], after[:-1] = inside[:-1], inside[1:]
     edges = bounds[(bounds > 0) & (bounds < len(data))]
     before[edges], after[edges - 1] = False, False
+    if symbols:
+        at = np.flatnonzero(_SYMBOL[data] & before)
+        at = at[_LETTER[data[at - 1]] | (_LATIN_END[data[at - 1]] & (data[at - 2] == 0xC3))]
+        before[at], after[at - 1] = False, False
     starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
     total = _running((_LOWER_BYTES if lower else _BYTES)[data])
     hashes = mix((total[ends] - total[starts]) * _power_tables(len(total))[1][starts]) if len(starts) else np.zeros(0, np.uint64)

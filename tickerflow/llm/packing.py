@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import deque
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerflow.llm.frames import modest_batches
-from tickerflow.llm.hashing import slices
+from tickerflow.llm.hashing import slices, split_words
 from tickerflow.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
@@ -24,62 +28,74 @@ SENTENCE_CUT, HARD_CUT = 8, 256
 #: Tokens over which cuts are chosen together.
 BLOCK_TOKENS = 1 << 18
 #: Words whose ids a Python worker remembers.
-CACHED_WORDS = 800_000
+CACHED_WORDS = 1_600_000
 COLUMNS = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 )
-SENTENCE_MARKS = ".!?,"
+#: Of each byte, whether it belongs to words; the tokenizer sees other white space itself.
+IN_WORD = np.ones(256, bool)
+IN_WORD[[10, 32]] = False
 
 
 class WordIds:
     """Token ids of texts, looked up word by word.
 
     The tokenizer drops white space and never joins tokens across it, nor a
-    letter with a full stop or comma, and it lower-cases all but its special
-    tokens, which it finds first.  So a text's ids are those of its words in
-    turn, and each different word is tokenised once.
+    letter with a symbol after it other than an apostrophe, and it lower-cases
+    all but its special tokens, which it finds first.  So a text's ids are those
+    of its words and symbols in turn, and each different one is tokenised once.
+    Words are known by their 64-bit hashes; the ids of word ``i`` are
+    ``pool[first[i] : first[i + 1]]``.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.marks = dict(zip(SENTENCE_MARKS, self._encoded(list(SENTENCE_MARKS))))
-        self.ends = [np.frombuffer(self.marks[m], "<u4")[0] for m in ".!?"]
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {"": b""}
-
-    def _lower(self, word: str) -> str:
-        """``word`` in lower case, unless that is not sure to leave its ids as they are."""
-        low = word.lower() if word.isascii() else word
-        return word if any(t in low for t in self.special) else low
-
-    def _encoded(self, words: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-
-    def _learn(self, new: set[str]) -> None:
-        cut = {}
-        for word in new:
-            mark = word[-1] if word[-1] in ".," and word[-2:-1].isalpha() else ""
-            stem = word[:-1] if mark else word
-            cut[word] = self._lower(stem), mark
-        stems = list({stem for stem, _ in cut.values()}.difference(self.known))
-        self.known.update(zip(stems, self._encoded(stems)))
-        for word, (stem, mark) in cut.items():
-            self.known[word] = self.known[stem] + (self.marks[mark] if mark else b"")
-
-    def ids(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        self.ends = [self._encoded([mark])[0][0] for mark in ".!?"]
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        #: Special tokens in any case, and marks that join the letter before: there, case and symbols count.
+        self.exact = "(?i)" + "|".join([*special, r"[\x{300}-\x{36F}]"])
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known = pd.Index(np.zeros(0, np.uint64))
+        self.first, self.pool = np.zeros(1, np.int64), np.zeros(0, "<u4")
+
+    def _encoded(self, words: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _learn(self, new: list[str], hashes: np.ndarray) -> None:
+        found = self._encoded(new)
+        ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
+        self.pool = np.concatenate([self.pool, np.fromiter(chain.from_iterable(found), "<u4", ends[-1])])
+        self.first = np.concatenate([self.first, ends + self.first[-1]])
+        self.known = self.known.append(pd.Index(hashes))
+
+    def ids(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Ids of each text, and the numbers of ids after which a sentence ends."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = set().union(*split).difference(self.known)
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known = {"": b""}
-            new = set().union(*split) - {""}
-        if new:
-            self._learn(new)
-        for words in split:
-            ids = np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
-            yield ids, np.flatnonzero((ids == self.ends[0]) | (ids == self.ends[1]) | (ids == self.ends[2])) + 1
+        plain = not pa.compute.any(pa.compute.match_substring_regex(texts, self.exact)).as_py()
+        words = split_words(texts, lower=plain, in_word=IN_WORD, symbols=plain)
+        at = self.known.get_indexer(words.hashes)
+        if (at < 0).any():
+            new, place = np.unique(words.hashes[at < 0], return_index=True)
+            if len(self.known) + len(new) > CACHED_WORDS:
+                self._forget()
+                new, place = np.unique(words.hashes, return_index=True)
+            else:
+                place = np.flatnonzero(at < 0)[place]
+            data = words.data.tobytes()
+            spans = zip(words.starts[place].tolist(), words.ends[place].tolist())
+            self._learn([data[a:b].decode() for a, b in spans], new)
+            at = self.known.get_indexer(words.hashes)
+        sizes = self.first[at + 1] - self.first[at]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self.pool[np.repeat(self.first[at] - ends[:-1], sizes) + np.arange(ends[-1])]
+        stops = np.flatnonzero((ids == self.ends[0]) | (ids == self.ends[1]) | (ids == self.ends[2])) + 1
+        edges = ends[words.first]
+        parts = np.searchsorted(stops, edges, "right")
+        for a, b, i, j in zip(edges[:-1], edges[1:], parts[:-1], parts[1:]):
+            yield ids[a:b], stops[i:j] - a
 
 
 @cache
@@ -191,7 +207,7 @@ def _pack(tokenizer: str, size: int):
         words = word_ids(tokenizer)
         block = _Block(size, TaskContext.get().partitionId() << 36)
         for batch in slices(batches):
-            found = words.ids(batch.column("text").fill_null("").to_pylist())
+            found = words.ids(batch.column("text"))
             for doc_id, (ids, ends) in zip(batch.column("doc_id").to_pylist(), found):
                 block.add(doc_id, np.append(ids, np.uint32(END_OF_DOCUMENT)), ends)
                 if block.tokens >= BLOCK_TOKENS and (rows := list(block.pack(last=False))):
