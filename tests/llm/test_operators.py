@@ -406,3 +406,16 @@ def test_spellings_of_a_word_share_its_token_ids():
     for text in texts:
         (ids, _), = words.ids(pa.array([text], pa.string()))
         assert ids.tolist() == words.tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
+def test_passage_dedup_shuffles_texts_once(spark, docs, tmp_path):
+    docs.write.parquet(str(tmp_path / "docs"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = substring_dedup.drop_repeated_passages(spark.read.parquet(str(tmp_path / "docs")))
+        kept.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"ReusedExchange \[doc_id#\d+L, text#", plan)

@@ -166,9 +166,9 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     alike = stored(reference.groupBy("gram").count().where("count > 1").select("gram"), "shared-anchors")
     edges = stored(reference.join(alike, "gram", "left_semi").drop("gram"), "edge-blocks")
     listed = edges.groupBy("doc", "copy").agg(F.collect_list("anchor").alias("anchors"))
+    # The same columns as in the last join, so that both read one shuffle of the texts.
     passages = (
-        texts.select("text", "doc", "copy")
-        .join(listed, ["doc", "copy"])
+        texts.join(listed, ["doc", "copy"])
         .mapInArrow(_window_rows(window), "passage long, doc long, copy int, start int")
     )
     firsts = passages.groupBy("passage").agg(F.min(F.struct("doc", "copy", "start")).alias("p")).select("p.*")
