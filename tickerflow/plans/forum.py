forum_ticker_mentions: tag posts before the shuffle, so that it carries no texts

Symptom: The query shuffled 98 MB for 33 MB of posts.
Evidence: 65 MB of it were titles and bodies, sent only to pick each post's newest landing and then tagged. The tagged posts were also matched twice, through the filter that exploding the ticker array adds.
Fix: Landings are tagged where they are read; the shuffle carries forum, author and tickers. approx_distinct_authors_by_ticker does the same. Results are the same. Landings that a newer one replaces are now tagged too, so CPU grows with how often posts land again (about 4 % of the rows here).
Effect: at 1 GB of input CPU 969 -> 437 s, shuffle 0.99 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.30 GB, longest task 72 -> 30 s, peak JVM execution memory of a task 344 -> 277 MB; at 6 GB of input CPU 4076 -> 2080 s, shuffle 6.02 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.81 GB, longest task 62 -> 70 s, peak JVM execution memory of a task 436 -> 604 MB; with hot keys, at 1 GB of input CPU 819 -> 463 s, shuffle 0.92 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.30 GB, longest task 62 -> 31 s, peak JVM execution memory of a task 277 -> 210 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tickerflow.functions.sentiment import with_sentiment
+from tickerflow.functions.tagging import TickerDictionary
 from tickerflow.plans.common import lexicon, ticker_dictionary
 from tickerflow.sources.tables import read_table
 
@@ -43,10 +44,18 @@ def upsert_forum_posts(spark: SparkSession, folder: str) -> DataFrame:
     return merge_landings(read_table(spark, folder, "forum_posts"))
 
 
-def current_posts(spark: SparkSession, folder: str) -> DataFrame:
-    """Per post_id the fields of its newest landing."""
+def current_posts(spark: SparkSession, folder: str, fields: list[str] = POST_FIELDS,
+                  tickers: TickerDictionary | None = None) -> DataFrame:
+    """Per post_id the fields of its newest landing.
+
+    With ``tickers``, ``fields`` may name ``symbols``, the tickers that the
+    post mentions.  Landings are tagged before they are shuffled, so a job
+    that needs no texts sends none.
+    """
     posts = read_table(spark, folder, "forum_posts")
-    cur = posts.groupBy("post_id").agg(F.max_by(F.struct(*POST_FIELDS), F.col("landed_at")).alias("cur"))
+    if tickers is not None:
+        posts = tickers.with_tags(posts, _doc(), "symbols", "word")
+    cur = posts.groupBy("post_id").agg(F.max_by(F.struct(*fields), F.col("landed_at")).alias("cur"))
     return cur.select("post_id", "cur.*")
 
 
@@ -67,16 +76,15 @@ def forum_sentiment_by_day(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _post_mentions(spark: SparkSession, folder: str) -> DataFrame:
-    tickers = ticker_dictionary(spark, folder)
-    posts = current_posts(spark, folder)
-    tagged = tickers.with_tags(posts, _doc(), "__symbols", "word")
-    return tagged.select("post_id", "subreddit", "author", "created_utc", F.explode("__symbols").alias("symbol"))
+def _post_mentions(spark: SparkSession, folder: str, fields: list[str]) -> DataFrame:
+    """One row per current post and mentioned ticker, with the named fields of the post."""
+    posts = current_posts(spark, folder, [*fields, "symbols"], ticker_dictionary(spark, folder))
+    return posts.select("post_id", *fields, F.explode("symbols").alias("symbol"))
 
 
 def forum_ticker_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """Per forum and ticker: current posts mentioning it and their distinct authors."""
-    return _post_mentions(spark, folder).groupBy("subreddit", "symbol").agg(
+    return _post_mentions(spark, folder, ["subreddit", "author"]).groupBy("subreddit", "symbol").agg(
         F.count("*").alias("posts"), F.count_distinct("author").alias("authors")
     )
 
@@ -87,7 +95,7 @@ def approx_distinct_authors_by_ticker(spark: SparkSession, folder: str, rsd: flo
     HyperLogLog++ sketches merge before the shuffle, so memory per group is
     fixed however many posts mention a hot ticker.
     """
-    m = _post_mentions(spark, folder).where(F.col("author").isNotNull())
+    m = _post_mentions(spark, folder, ["author", "created_utc"]).where(F.col("author").isNotNull())
     day = F.to_date(F.timestamp_seconds("created_utc"))
     return m.groupBy("symbol", day.alias("day")).agg(F.approx_count_distinct("author", rsd).alias("authors"))
 
